@@ -21,9 +21,10 @@ def daily_rates(rates: DataFrame) -> DataFrame:
     Columns: currency, rate_day, usd_per_unit, is_carried.
     """
     fixings = rates.select("currency", "rate_date", "usd_per_unit").dropDuplicates(["currency", "rate_date"])
-    last_day = fixings.agg(F.max("rate_date").alias("last_day"))
-    bounds = (fixings.groupBy("currency").agg(F.min("rate_date").alias("first_day"))
-              .crossJoin(F.broadcast(last_day)))  # one-row side: table-wide last fixing date
+    # One row per currency: the table-wide last fixing date is a window over currencies.
+    bounds = (fixings.groupBy("currency")
+              .agg(F.min("rate_date").alias("first_day"), F.max("rate_date").alias("__last"))
+              .withColumn("last_day", F.max("__last").over(Window.partitionBy())))
     days = explode_days(bounds, "first_day", "last_day", "rate_day").select("currency", "rate_day")
     joined = days.join(fixings.withColumnRenamed("rate_date", "rate_day"), ["currency", "rate_day"], "left")
     w = Window.partitionBy("currency").orderBy("rate_day").rowsBetween(Window.unboundedPreceding, 0)
@@ -42,13 +43,13 @@ def with_usd_rate(df: DataFrame, currency_col: str, date_col: str, daily: DataFr
     its first fixing get null.
     """
     last = daily.groupBy("currency").agg(
-        F.max_by("usd_per_unit", "rate_day").alias("__last_rate"), F.max("rate_day").alias("__last_day"))
-    spine = daily.select(F.col("currency").alias("__cur"), F.col("rate_day").alias("__day"),
-                         F.col("usd_per_unit").alias("__rate"))
+        F.max_by("usd_per_unit", "rate_day").alias("__fx_last_rate"), F.max("rate_day").alias("__fx_last_day"))
+    spine = daily.select(F.col("currency").alias("__fx_cur"), F.col("rate_day").alias("__fx_day"),
+                         F.col("usd_per_unit").alias("__fx_rate"))
     joined = (df.join(F.broadcast(spine),
-                      (F.col(currency_col) == F.col("__cur")) & (F.col(date_col) == F.col("__day")), "left")
-              .join(F.broadcast(last.withColumnRenamed("currency", "__cur2")),
-                    F.col(currency_col) == F.col("__cur2"), "left"))
-    rate = F.coalesce(F.col("__rate"),
-                      F.when(F.col(date_col) > F.col("__last_day"), F.col("__last_rate")))
-    return joined.withColumn(out, rate).drop("__cur", "__day", "__rate", "__cur2", "__last_rate", "__last_day")
+                      (F.col(currency_col) == F.col("__fx_cur")) & (F.col(date_col) == F.col("__fx_day")), "left")
+              .join(F.broadcast(last.withColumnRenamed("currency", "__fx_cur2")),
+                    F.col(currency_col) == F.col("__fx_cur2"), "left"))
+    rate = F.coalesce(F.col("__fx_rate"),
+                      F.when(F.col(date_col) > F.col("__fx_last_day"), F.col("__fx_last_rate")))
+    return joined.withColumn(out, rate).drop("__fx_cur", "__fx_day", "__fx_rate", "__fx_cur2", "__fx_last_rate", "__fx_last_day")
