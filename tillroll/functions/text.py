@@ -1,7 +1,11 @@
 """String normalization helpers, all built from JVM-side column expressions."""
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The nine clickstream event types the shop's site and apps emit.
 EVENT_TYPES = [
@@ -36,9 +40,15 @@ def is_known_event_type(col="event_type") -> Column:
     return norm_event_type(col).isin(EVENT_TYPES)
 
 
+@F.pandas_udf(T.StringType())
+def nfc(s: pd.Series) -> pd.Series:
+    """Unicode normal form NFC (Spark has no built-in for it); Arrow-batched."""
+    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
 def norm_search_term(col) -> Column:
     """Search term key: NFC form, trimmed, inner white space collapsed, lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    nfc = F.normalize(c, "NFC")
-    collapsed = F.regexp_replace(strip_ws(nfc), r"\s+", " ")
+    nfc_form = nfc(c)
+    collapsed = F.regexp_replace(strip_ws(nfc_form), r"\s+", " ")
     return null_if_empty(F.lower(collapsed))
