@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .scalars import with_total
+
 
 def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
                     ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
@@ -66,8 +68,9 @@ def count_strictly_less(df: DataFrame, value: str, out: str, total: str = "n_all
     One row per distinct value (nulls excluded), so the ordered pass covers
     distinct values only.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
+    non_null = df.where(F.col(value).isNotNull())
+    counts = non_null.groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
+    # The running count needs one ordered pass over the distinct values.
     below = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    return counts.select(value, F.coalesce(F.sum("__c").over(below), F.lit(0)).alias(out),
-                         F.sum("__c").over(everything).alias(total))
+    ranked = counts.select(value, F.coalesce(F.sum("__c").over(below), F.lit(0)).alias(out))
+    return with_total(ranked, non_null.agg(F.count(F.lit(1)).alias(total)))

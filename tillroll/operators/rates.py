@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .calendar import explode_days
+from .scalars import with_total
 
 
 def daily_rates(rates: DataFrame) -> DataFrame:
@@ -21,10 +22,8 @@ def daily_rates(rates: DataFrame) -> DataFrame:
     Columns: currency, rate_day, usd_per_unit, is_carried.
     """
     fixings = rates.select("currency", "rate_date", "usd_per_unit").dropDuplicates(["currency", "rate_date"])
-    # One row per currency: the table-wide last fixing date is a window over currencies.
-    bounds = (fixings.groupBy("currency")
-              .agg(F.min("rate_date").alias("first_day"), F.max("rate_date").alias("__last"))
-              .withColumn("last_day", F.max("__last").over(Window.partitionBy())))
+    bounds = with_total(fixings.groupBy("currency").agg(F.min("rate_date").alias("first_day")),
+                        fixings.agg(F.max("rate_date").alias("last_day")))
     days = explode_days(bounds, "first_day", "last_day", "rate_day").select("currency", "rate_day")
     joined = days.join(fixings.withColumnRenamed("rate_date", "rate_day"), ["currency", "rate_day"], "left")
     w = Window.partitionBy("currency").orderBy("rate_day").rowsBetween(Window.unboundedPreceding, 0)

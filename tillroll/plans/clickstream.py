@@ -22,6 +22,7 @@ from ..functions.text import is_known_event_type, norm_event_type, norm_search_t
 from ..operators.calendar import explode_days, utc_date
 from ..operators.graph import connected_components
 from ..operators.latest import latest_by
+from ..operators.scalars import with_total
 from ..operators.scans import CHUNK_SECONDS, last_marker_before, sessionize, time_chunk
 from ..sources import ShopTables
 from . import catalog as C
@@ -250,16 +251,6 @@ def product_engagement_from(clean: DataFrame, facts: DataFrame, lines_clean: Dat
         F.when(views > 0, adds / views).alias("cart_rate"), F.col("__in").isNotNull().alias("in_catalog"))
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate (e.g. a grand total) to every row of ``df``.
-
-    ``total`` is a global aggregation, which always has exactly one row, so
-    broadcasting it is bounded by construction.
-    """
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one") \
-             .drop("__one")
-
-
 def bot_detection_from(clean: DataFrame, sessions: DataFrame, min_share: float = 0.005,
                        min_days: int = 30) -> DataFrame:
     per = clean.groupBy("device_id").agg(
