@@ -1,8 +1,7 @@
 """Shopper dimension: change-feed merge, history (SCD type 2), identity checks, 360 profile.
 
-The change feed is applied as a per-shopper state machine written with
-window functions over the shopper's changes in (changed_at, change_id)
-order:
+The change feed is applied as a per-shopper state machine over the
+shopper's changes in (changed_at, change_id) order:
 
 * existence after a change is the last insert (exists) or delete (gone),
   else whether the shopper is in the snapshot;
@@ -10,6 +9,10 @@ order:
 * a field's value is the last non-null value set since the last applied
   delete, falling back to the snapshot only when no delete intervened.
 
+Each rule is a lookup of the latest earlier change of some kind, evaluated
+with the chunked scans of ``operators.scans`` rather than one window over a
+shopper's whole history.
+
 Because the result depends only on the set of changes and never on arrival
 order, re-applying the same feed changes nothing.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import norm_lower, norm_upper, strip_ws
 from ..operators.latest import latest_by
+from ..operators.scans import last_marker_before, time_chunk
 from ..sources import ShopTables
 from . import clickstream as K
 from . import experiments as X
@@ -28,47 +32,53 @@ from . import purchases as P
 
 FEED_FIELDS = ["email", "country_code", "segment"]
 SNAPSHOT_ONLY = ["full_name", "city", "signup_ts"]
+CHANGE_CHUNK_SECONDS = 86400
 
 
 def applied_changes(shoppers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Non-stale changes with their effect: applied, exists_before/after, generation, field values after."""
+    """Non-stale changes with their effect: applied, exists_before/after and field values after.
+
+    Every step is a "latest earlier change of some kind" lookup, evaluated
+    with chunked scans (day chunks per shopper), so a shopper with a huge
+    change history is spread over many tasks.
+    """
     feed = latest_by(updates, ["change_id"], ["changed_at"],
                      ["changed_at", "shopper_id", "op", "email", "country_code", "segment", "source"])
     snap = shoppers.select("shopper_id", F.col("updated_at").alias("__snap_at"), F.lit(True).alias("__in_snap"),
                            *[F.col(c).alias(f"__snap_{c}") for c in FEED_FIELDS])
     ch = feed.join(snap, "shopper_id", "left").withColumn("__in_snap", F.coalesce("__in_snap", F.lit(False)))
     ch = ch.where(~(F.col("__in_snap") & (F.col("changed_at") <= F.col("__snap_at"))))
-    w = Window.partitionBy("shopper_id").orderBy("changed_at", "change_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    ev = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    ch = ch.withColumn("__ev", ev)
-    exists_before = F.coalesce(F.last("__ev", ignorenulls=True).over(before), F.col("__in_snap"))
-    exists_after = F.coalesce(F.last("__ev", ignorenulls=True).over(upto), F.col("__in_snap"))
-    ch = ch.select("*", exists_before.alias("exists_before"), exists_after.alias("exists_after"))
-    applied = (F.col("op") == "insert") | F.col("exists_before")
-    ch = ch.withColumn("applied", applied)
-    deleting = F.col("applied") & (F.col("op") == "delete")
-    ch = ch.withColumn("generation", F.sum(deleting.cast("int")).over(upto))
-    gw = Window.partitionBy("shopper_id", "generation").orderBy("changed_at", "change_id") \
-               .rowsBetween(Window.unboundedPreceding, 0)
+    order = [F.unix_micros("changed_at"), F.col("change_id")]
+    chunk = time_chunk("changed_at", CHANGE_CHUNK_SECONDS)
+    op = F.col("op")
+    existence = op.isin("insert", "delete")
+    ch = last_marker_before(ch, "shopper_id", order, chunk, existence, op == "insert", "__prev_exists")
+    exists_before = F.coalesce(F.col("__prev_exists"), F.col("__in_snap"))
+    ch = ch.withColumn("exists_before", exists_before).withColumn(
+        "exists_after", F.when(op == "insert", True).when(op == "delete", False).otherwise(F.col("exists_before")))
+    ch = ch.withColumn("applied", (op == "insert") | F.col("exists_before"))
+    ch = ch.withColumn("deleting", F.col("applied") & (op == "delete"))
     for c in FEED_FIELDS:
-        setter = F.when(F.col("applied") & (F.col("op") != "delete"), F.col(c))
-        base = F.when(F.col("generation") == 0, F.col(f"__snap_{c}"))
-        ch = ch.withColumn(f"after_{c}", F.coalesce(F.last(setter, ignorenulls=True).over(gw), base))
+        # The latest applied change that set this field or deleted the shopper decides its value.
+        marker = F.col("applied") & ((op == "delete") | F.col(c).isNotNull())
+        value = F.struct((op == "delete").alias("gone"), F.col(c).alias("v"))
+        ch = last_marker_before(ch, "shopper_id", order, chunk, marker, value, f"__prev_{c}")
+        latest = F.when(marker, value).otherwise(F.col(f"__prev_{c}"))
+        after = F.when(latest.isNull(), F.col(f"__snap_{c}")).when(latest.gone, F.lit(None)).otherwise(latest.v)
+        ch = ch.withColumn(f"after_{c}", after).drop(f"__prev_{c}")
     return ch
 
 
 def cdc_merge_from(shoppers: DataFrame, updates: DataFrame) -> DataFrame:
     ch = applied_changes(shoppers, updates)
     last = latest_by(ch.where("applied"), ["shopper_id"], ["changed_at", "change_id"],
-                     ["exists_after", "generation", *[f"after_{c}" for c in FEED_FIELDS]],
-                     extra_aggs=[F.max("changed_at").alias("__last_at")])
+                     ["exists_after", *[f"after_{c}" for c in FEED_FIELDS]],
+                     extra_aggs=[F.max("changed_at").alias("__last_at"), F.max("deleting").alias("__recreated")])
     snap = shoppers.select("shopper_id", F.lit(True).alias("__in_snap"), "updated_at", *FEED_FIELDS, *SNAPSHOT_ONLY)
     j = snap.join(last, "shopper_id", "full_outer")
     changed = F.col("exists_after").isNotNull()
     exists = F.when(changed, F.col("exists_after")).otherwise(F.col("__in_snap").isNotNull())
-    fresh = changed & (F.col("generation") > 0)
+    fresh = changed & F.col("__recreated")
 
     def field(c):
         return F.when(changed, F.col(f"after_{c}")).otherwise(F.col(c))
