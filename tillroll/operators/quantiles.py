@@ -62,15 +62,26 @@ def medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
     return got.withColumn(out, mid).drop("__m1", "__m2")
 
 
-def count_strictly_less(df: DataFrame, value: str, out: str, total: str = "n_all") -> DataFrame:
+def count_strictly_less(df: DataFrame, value: str, out: str, total: str = "n_all", buckets: int = 256) -> DataFrame:
     """For every distinct value: rows with a strictly smaller value, and all rows.
 
-    One row per distinct value (nulls excluded), so the ordered pass covers
-    distinct values only.
+    A parallel prefix sum: distinct values are cut into about ``buckets``
+    ranges at approximate quantiles, each range's count is prefixed over the
+    (few) ranges, and the running count inside a range is a window
+    partitioned by range. No pass orders all distinct values in one task, and
+    the result is exact whatever the cut points are.
     """
     non_null = df.where(F.col(value).isNotNull())
     counts = non_null.groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
-    # The running count needs one ordered pass over the distinct values.
-    below = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(value, F.coalesce(F.sum("__c").over(below), F.lit(0)).alias(out))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10 * buckets).alias("__cuts"))
+    banded = with_total(counts, cuts).withColumn(
+        "__b", F.size(F.filter("__cuts", lambda x: x <= F.col(value).cast("double")))).drop("__cuts")
+    per_band = banded.groupBy("__b").agg(F.sum("__c").alias("__bc"))
+    # One row per band (at most ``buckets``): the ordered pass is over bands only.
+    offsets = per_band.select("__b", F.coalesce(F.sum("__bc").over(
+        Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy("__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (banded.join(F.broadcast(offsets), "__b")
+              .select(value, (F.col("__off") + F.coalesce(F.sum("__c").over(inside), F.lit(0))).alias(out)))
     return with_total(ranked, non_null.agg(F.count(F.lit(1)).alias(total)))
