@@ -10,11 +10,13 @@ def test_count_strictly_less_with_ties_nulls_and_many_bands(spark):
     rng = random.Random(3)
     values = [rng.choice([None, 1.0, 2.5, 2.5, 7.0]) if i % 7 == 0 else float(rng.randint(0, 40)) for i in range(500)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = {r.x: (r.below, r.n_all) for r in count_strictly_less(df, "x", "below", buckets=8).collect()}
+    got = {r.x: (r.below, r.n_all) for r in count_strictly_less(df, "x", "below", buckets=8, single_pass_limit=0).collect()}
     present = [v for v in values if v is not None]
     assert set(got) == set(present)
     for v, (below, n_all) in got.items():
         assert below == sum(1 for u in present if u < v) and n_all == len(present)
+    single = {r.x: (r.below, r.n_all) for r in count_strictly_less(df, "x", "below").collect()}
+    assert single == got
 
 
 def test_medians_even_and_odd_groups(spark):

@@ -82,26 +82,58 @@ def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int
                     "__run_start_g", "__starts_before", "__carry_start_g")
 
 
+def last_markers_before(df: DataFrame, key: str, order: Sequence[Column], chunk: Column,
+                        specs: Sequence[tuple[Column, Column, str]]) -> DataFrame:
+    """Several "latest marker strictly before" lookups in one chunked scan.
+
+    ``specs`` holds (marker, value, out) triples; for every row and triple,
+    ``out`` is the ``value`` of the latest row strictly before it within
+    ``key`` whose ``marker`` is true. ``order`` must be a total order within
+    the key (compared as a struct); ``chunk`` must be non-decreasing along it.
+    All lookups share one window per (key, chunk) and one carry table.
+    """
+    keys = [key]
+    ordered = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order)])
+    d = df.withColumn("__chunk", chunk).withColumn("__ord", ordered)
+    for n, (marker, value, _) in enumerate(specs):
+        d = d.withColumn(f"__m{n}", marker).withColumn(f"__v{n}", value)
+    lw = Window.partitionBy(*keys, "__chunk").orderBy("__ord").rowsBetween(Window.unboundedPreceding, -1)
+    locals_ = [F.last(F.when(F.col(f"__m{n}"), F.col(f"__v{n}")), ignorenulls=True).over(lw).alias(f"__l{n}")
+               for n in range(len(specs))]
+    # Per chunk: the last marker of each kind; every chunk then takes the last one of earlier chunks.
+    per_chunk = d.groupBy(*keys, "__chunk").agg(
+        *[F.max(F.when(F.col(f"__m{n}"), F.struct("__ord", F.col(f"__v{n}").alias("v")))).alias(f"__p{n}")
+          for n in range(len(specs))])
+    cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(*keys, "__chunk", *[F.last(f"__p{n}", ignorenulls=True).over(cw).alias(f"__c{n}")
+                                                 for n in range(len(specs))])
+    joined = d.select("*", *locals_).join(carry, [*keys, "__chunk"])
+    for n, (_, _, out) in enumerate(specs):
+        joined = joined.withColumn(out, F.coalesce(F.col(f"__l{n}"), F.col(f"__c{n}.v")))
+    drop = ["__chunk", "__ord"] + [f"__{x}{n}" for n in range(len(specs)) for x in ("m", "v", "l", "c")]
+    return joined.drop(*drop)
+
+
 def last_marker_before(df: DataFrame, key: str, order: Sequence[Column], chunk: Column, marker: Column,
                        value: Column, out: str) -> DataFrame:
-    """For every row: ``value`` of the latest marker row strictly before it within ``key``.
+    """For every row: ``value`` of the latest marker row strictly before it within ``key``."""
+    return last_markers_before(df, key, order, chunk, [(marker, value, out)])
+
 
-    ``order`` must be a total order within the key (it is compared as a
-    struct); ``chunk`` must be non-decreasing along ``order``.
+def running_sum(df: DataFrame, key: str, order: Sequence[Column], chunk: Column, value: Column, out: str) -> DataFrame:
+    """Running sum of ``value`` within ``key`` in ``order``, up to and including each row.
+
+    ``chunk`` must be non-decreasing along ``order``. Sums inside a chunk are
+    a window per (key, chunk); earlier chunks contribute their totals through
+    a small per-(key, chunk) table.
     """
     keys = [key]
     ordered = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order)])
-    d = df.withColumn("__chunk", chunk).withColumn("__ord", ordered).withColumn("__mark", marker) \
-          .withColumn("__val", value)
-    lw = Window.partitionBy(*keys, "__chunk").orderBy("__ord").rowsBetween(Window.unboundedPreceding, -1)
-    local = F.last(F.when(F.col("__mark"), F.col("__val")), ignorenulls=True).over(lw)
-    per_chunk = (d.where(F.col("__mark")).groupBy(*keys, "__chunk")
-                 .agg(F.max(F.struct("__ord", "__val")).alias("__last")))
-    # Every chunk of the key (with or without markers) gets the last marker of earlier chunks.
-    chunk_ids = d.select(*keys, "__chunk").distinct()
-    all_chunks = chunk_ids.join(per_chunk, [*keys, "__chunk"], "left")
+    d = df.withColumn("__chunk", chunk).withColumn("__ord", ordered).withColumn("__val", value)
+    lw = Window.partitionBy(*keys, "__chunk").orderBy("__ord").rowsBetween(Window.unboundedPreceding, 0)
+    totals = d.groupBy(*keys, "__chunk").agg(F.sum("__val").alias("__tot"))
     cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = all_chunks.select(*keys, "__chunk", F.last("__last", ignorenulls=True).over(cw).alias("__carry"))
-    joined = d.select("*", local.alias("__local")).join(carry, [*keys, "__chunk"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry.__val"))).drop(
-        "__chunk", "__ord", "__mark", "__val", "__local", "__carry")
+    carry = totals.select(*keys, "__chunk", F.coalesce(F.sum("__tot").over(cw), F.lit(0)).alias("__before"))
+    joined = d.select("*", F.sum("__val").over(lw).alias("__local")).join(carry, [*keys, "__chunk"])
+    return joined.withColumn(out, F.col("__before") + F.col("__local")).drop(
+        "__chunk", "__ord", "__val", "__local", "__before")

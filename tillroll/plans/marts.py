@@ -17,6 +17,8 @@ from ..functions.money import cents, zero
 from ..operators.calendar import explode_days, explode_months, month_start, months_between_starts, utc_date, week_monday
 from ..operators.quantiles import ceil_rank, count_strictly_less, medians
 from ..operators.rates import daily_rates, with_usd_rate
+from ..operators.scans import last_marker_before, time_chunk
+from ..session import checkpoint_root
 from ..sources import ShopTables
 from . import purchases as P
 
@@ -209,6 +211,10 @@ def rfm_from(facts: DataFrame, as_of=RFM_AS_OF) -> DataFrame:
     base = c.groupBy("shopper_id").agg(
         F.datediff(F.lit(as_of), utc_date(F.max("placed_at"))).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"), dsum("goods_usd").alias("monetary_usd"))
+    # Read several times below (size checks, three rank lookups, the final join): materialize it once
+    # in the shared checkpoint folder instead of re-running the fact pipeline for each read.
+    checkpoint_root(facts.sparkSession)
+    base = base.checkpoint(eager=True)
     # Worse recency is larger, worse frequency and monetary smaller.
     r = count_strictly_less(base.select((-F.col("recency_days")).alias("neg_r")), "neg_r", "s_r", total="__n")
     f = count_strictly_less(base.select("frequency"), "frequency", "s_f").drop("n_all")
@@ -229,10 +235,11 @@ def rfm_from(facts: DataFrame, as_of=RFM_AS_OF) -> DataFrame:
 def repeat_purchase_gap_from(facts: DataFrame, shoppers: DataFrame) -> DataFrame:
     c = completed(facts).where(F.col("shopper_id").isNotNull())
     c = with_segment(c, shoppers)
-    w = Window.partitionBy("shopper_id").orderBy("placed_at", "purchase_id")
-    gaps = (c.select("shopper_id", "segment", "placed_at",
-                     F.lag("placed_at").over(w).alias("prev_at"))
-            .where(F.col("prev_at").isNotNull())
+    # Previous purchase of the same shopper: a chunked scan, so one very active shopper spreads over tasks.
+    prev = last_marker_before(c.select("shopper_id", "segment", "placed_at", "purchase_id"), "shopper_id",
+                              [F.unix_micros("placed_at"), F.col("purchase_id")], time_chunk("placed_at", 86400),
+                              F.lit(True), F.col("placed_at"), "prev_at")
+    gaps = (prev.where(F.col("prev_at").isNotNull())
             .withColumn("gap_days", (F.unix_micros("placed_at") - F.unix_micros("prev_at")) / F.lit(86400e6)))
     per_shopper = c.groupBy("segment", "shopper_id").agg(F.count(F.lit(1)).alias("k"))
     share = per_shopper.groupBy("segment").agg(

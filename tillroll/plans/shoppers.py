@@ -19,12 +19,12 @@ order, re-applying the same feed changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_lower, norm_upper, strip_ws
 from ..operators.latest import latest_by
-from ..operators.scans import last_marker_before, time_chunk
+from ..operators.scans import last_marker_before, last_markers_before, running_sum, time_chunk
 from ..sources import ShopTables
 from . import clickstream as K
 from . import experiments as X
@@ -58,12 +58,13 @@ def applied_changes(shoppers: DataFrame, updates: DataFrame) -> DataFrame:
         "exists_after", F.when(op == "insert", True).when(op == "delete", False).otherwise(F.col("exists_before")))
     ch = ch.withColumn("applied", (op == "insert") | F.col("exists_before"))
     ch = ch.withColumn("deleting", F.col("applied") & (op == "delete"))
+    # Per field, the latest applied change that set it or deleted the shopper decides its value.
+    markers = {c: F.col("applied") & ((op == "delete") | F.col(c).isNotNull()) for c in FEED_FIELDS}
+    values = {c: F.struct((op == "delete").alias("gone"), F.col(c).alias("v")) for c in FEED_FIELDS}
+    ch = last_markers_before(ch, "shopper_id", order, chunk,
+                             [(markers[c], values[c], f"__prev_{c}") for c in FEED_FIELDS])
     for c in FEED_FIELDS:
-        # The latest applied change that set this field or deleted the shopper decides its value.
-        marker = F.col("applied") & ((op == "delete") | F.col(c).isNotNull())
-        value = F.struct((op == "delete").alias("gone"), F.col(c).alias("v"))
-        ch = last_marker_before(ch, "shopper_id", order, chunk, marker, value, f"__prev_{c}")
-        latest = F.when(marker, value).otherwise(F.col(f"__prev_{c}"))
+        latest = F.when(markers[c], values[c]).otherwise(F.col(f"__prev_{c}"))
         after = F.when(latest.isNull(), F.col(f"__snap_{c}")).when(latest.gone, F.lit(None)).otherwise(latest.v)
         ch = ch.withColumn(f"after_{c}", after).drop(f"__prev_{c}")
     return ch
@@ -103,11 +104,15 @@ def history_scd2_from(shoppers: DataFrame, updates: DataFrame) -> DataFrame:
         *[F.col(f"after_{c}").alias(c) for c in FEED_FIELDS])
     starts = shoppers.select("shopper_id", F.col("updated_at").alias("at"), F.lit(True).alias("open"), *FEED_FIELDS)
     timeline = starts.unionByName(events)
-    w = Window.partitionBy("shopper_id").orderBy("at")
-    versions = timeline.withColumn("valid_to", F.lead("at").over(w)).where("open")
-    vw = Window.partitionBy("shopper_id").orderBy("at")
+    # Next event time (scanning backwards) and the running count of opened versions, per shopper in chunks.
+    chunk = time_chunk("at", CHANGE_CHUNK_SECONDS)
+    timeline = last_marker_before(timeline, "shopper_id", [-F.unix_micros("at")], -chunk, F.lit(True),
+                                  F.col("at"), "valid_to")
+    timeline = running_sum(timeline, "shopper_id", [F.unix_micros("at")], chunk,
+                           F.col("open").cast("long"), "__opened")
+    versions = timeline.where("open")
     return versions.select(
-        "shopper_id", F.row_number().over(vw).cast("int").alias("version"), "email",
+        "shopper_id", F.col("__opened").cast("int").alias("version"), "email",
         norm_upper("country_code").alias("country_code"), "segment", F.col("at").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
 
