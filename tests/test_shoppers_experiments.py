@@ -123,6 +123,9 @@ def test_cdc_merge_is_idempotent(spark, data_root):
 SQL_CASES = {
     "shopper_email_duplicates": (S.shopper_email_duplicates, SS.SHOPPER_EMAIL_DUPLICATES_SQL),
     "shopper_validation": (S.shopper_validation, SS.SHOPPER_VALIDATION_SQL),
+    "shopper_cdc_merge": (S.shopper_cdc_merge, SS.SHOPPER_CDC_MERGE_SQL),
+    "shopper_history_scd2": (S.shopper_history_scd2, SS.SHOPPER_HISTORY_SCD2_SQL),
+    "shopper_360": (S.shopper_360, SS.SHOPPER_360_SQL),
     "ab_assignments_clean": (X.ab_assignments_clean, XS.AB_ASSIGNMENTS_CLEAN_SQL),
     "ab_daily_cumulative": (X.ab_daily_cumulative, XS.AB_DAILY_CUMULATIVE_SQL),
     "ab_guardrails": (X.ab_guardrails, XS.AB_GUARDRAILS_SQL),
