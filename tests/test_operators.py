@@ -2,7 +2,7 @@
 
 import random
 
-from tillroll.operators.quantiles import count_strictly_less, medians
+from tillroll.operators.quantiles import ceil_rank, count_strictly_less, medians, values_at_ranks
 from tillroll.operators.scans import sessionize
 
 
@@ -26,6 +26,41 @@ def test_medians_even_and_odd_groups(spark):
     assert got == {"a": 2.0, "b": 2.5}
 
 
+def _brute_median(vals):
+    v = sorted(vals)
+    return (v[(len(v) + 1) // 2 - 1] + v[len(v) // 2]) / 2
+
+
+def test_banded_ranks_match_brute_force_with_hot_and_null_groups(spark):
+    rng = random.Random(11)
+    rows = []
+    # A hot group with many ties and a long tail, small groups, a null group and null values.
+    for _ in range(3000):
+        rows.append(("hot", rng.choice([rng.randint(0, 20), rng.expovariate(0.01), 5.0])))
+    for g in ("a", "b", None):
+        for _ in range(rng.randint(1, 40)):
+            rows.append((g, float(rng.randint(-5, 5))))
+    rows += [("hot", None), ("only_null", None), ("one", 7.5)]
+    df = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in rows], "k string, v double")
+    got = {r.k: (r.n, r.median, r.p90)
+           for r in medians(df, ["k"], "v", extra={"p90": ceil_rank(9)}).collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(float(v))
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        s = sorted(vals)
+        p90 = s[-(-len(s) * 9 // 10) - 1]
+        assert got[k] == (len(s), _brute_median(s), p90), k
+    few = {r.k: (r.n, r.lo, r.hi) for r in values_at_ranks(
+        df, ["k"], "v", {"lo": lambda n: n - n + 1, "hi": lambda n: n}, bands=4).collect()}
+    assert few == {k: (len(v), min(v), max(v)) for k, v in groups.items()}
+    whole = values_at_ranks(df, [], "v", {"lo": lambda n: n - n + 1}, bands=8).collect()
+    every = [v for vals in groups.values() for v in vals]
+    assert [(r.n, r.lo) for r in whole] == [(len(every), min(every))]
+
+
 def test_sessionize_matches_brute_force_across_chunks(spark):
     # Made-up device events: several devices, one much busier, gaps around the 30-minute limit.
     rng = random.Random(5)

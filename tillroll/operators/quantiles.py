@@ -1,11 +1,15 @@
 """Exact order statistics (medians, percentiles, ranks) per group.
 
 Values are first counted per (group, value) with a hash aggregate, so repeated
-values and hot groups are combined map-side before any shuffle. A running sum
-over the distinct values then gives each value's range of ranks, and the value
-at rank k is the one whose range holds k. Nothing collects a group's raw rows
-into one list: the per-group window runs over distinct values only and spills
-like any sort.
+values and hot groups are combined map-side before any shuffle. Each group's
+distinct values are then cut into bands at approximate quantiles (a mergeable
+sketch per group), so the bands of one group hold about equally many distinct
+values. Counting rows per band and summing over the (few) bands of a group
+tells which band holds each wanted rank; only those bands are ordered, each
+in its own window partition. A group holding a third of all rows is thus
+ordered in many small tasks, never one, and the result is exact whatever the
+cut points are: the band is a monotone function of the value, so ties stay
+together and bands never interleave.
 """
 
 from __future__ import annotations
@@ -17,27 +21,62 @@ from pyspark.sql import functions as F
 
 from .scalars import with_total
 
+RANK_BANDS = 256
+CUT_ACCURACY = 10_000
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (a null group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
 
 def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
-                    ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+                    ranks: dict[str, Callable[[Column], Column]],
+                    bands: int = RANK_BANDS) -> DataFrame:
     """Per group: ``n`` and, for each name in ``ranks``, the value at that 1-based rank.
 
     ``ranks`` maps an output name to a function of the group size ``n``
     returning the rank (ascending order of ``value``). Null values are ignored.
     """
-    keys = list(keys)
+    keys, whole = list(keys), not keys
+    if whole:
+        df, keys = df.withColumn("__all", F.lit(0)), ["__all"]
     non_null = df.where(F.col(value).isNotNull())
     counts = non_null.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    order = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("__hi", F.sum("__c").over(order))
-              .withColumn("n", F.sum("__c").over(total))
+    fractions = [i / bands for i in range(1, bands)]
+    # One row per group: the sketch is built map-side and merged, never a group's raw values.
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx(value, fractions, CUT_ACCURACY).alias("__cuts"))
+    band = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(value))).cast("int")
+    banded = _join_on_keys(counts, cuts, keys).withColumn("__b", band).drop("__cuts")
+    per_band = banded.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
+    # At most ``bands`` rows per group: the ordered pass here is over bands, not values.
+    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_band
+               .withColumn("__off", F.coalesce(F.sum("__bc").over(before), F.lit(0)))
+               .withColumn("n", F.sum("__bc").over(Window.partitionBy(*keys))))
+    holds = [(F.col("__off") < rank_of(F.col("n"))) & (rank_of(F.col("n")) <= F.col("__off") + F.col("__bc"))
+             for rank_of in ranks.values()]
+    hit = F.lit(False)
+    for h in holds:
+        hit = hit | h
+    targets = offsets.where(hit).select(*keys, "__b", "__off", "n")
+    # Only the bands that hold a wanted rank are ordered, one window partition per (group, band).
+    inside = Window.partitionBy(*keys, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (_join_on_keys(banded, targets, keys + ["__b"])
+              .withColumn("__hi", F.col("__off") + F.sum("__c").over(inside))
               .withColumn("__lo", F.col("__hi") - F.col("__c")))
     picks = []
     for name, rank_of in ranks.items():
         k = rank_of(F.col("n"))
         picks.append(F.max(F.when((F.col("__lo") < k) & (k <= F.col("__hi")), F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(F.first("n").alias("n"), *picks)
+    got = ranked.groupBy(*keys).agg(F.first("n").alias("n"), *picks)
+    return got.drop("__all") if whole else got
 
 
 def median_rank_low(n: Column) -> Column:
