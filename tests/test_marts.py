@@ -22,6 +22,7 @@ CASES = {
     "guest_vs_member_sales": (M.guest_vs_member_sales, MS.GUEST_VS_MEMBER_SALES_SQL),
     "payment_method_mix": (M.payment_method_mix, MS.PAYMENT_METHOD_MIX_SQL),
     "fulfilment_lead_time": (M.fulfilment_lead_time, MS.FULFILMENT_LEAD_TIME_SQL),
+    "fulfilment_sla_report": (M.fulfilment_sla_report, MS.FULFILMENT_SLA_REPORT_SQL),
     "revenue_anomalies": (M.revenue_anomalies, MS.REVENUE_ANOMALIES_SQL),
     "shopper_rfm": (M.shopper_rfm, MS.SHOPPER_RFM_SQL),
     "repeat_purchase_gap": (M.repeat_purchase_gap, MS.REPEAT_PURCHASE_GAP_SQL),

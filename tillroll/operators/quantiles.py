@@ -25,7 +25,7 @@ RANK_BANDS = 256
 CUT_ACCURACY = 10_000
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null keys as equal (a null group is a group)."""
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -53,7 +53,7 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
     # One row per group: the sketch is built map-side and merged, never a group's raw values.
     cuts = counts.groupBy(*keys).agg(F.percentile_approx(value, fractions, CUT_ACCURACY).alias("__cuts"))
     band = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(value))).cast("int")
-    banded = _join_on_keys(counts, cuts, keys).withColumn("__b", band).drop("__cuts")
+    banded = join_null_safe(counts, cuts, keys).withColumn("__b", band).drop("__cuts")
     per_band = banded.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
     # At most ``bands`` rows per group: the ordered pass here is over bands, not values.
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,7 +68,7 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
     targets = offsets.where(hit).select(*keys, "__b", "__off", "n")
     # Only the bands that hold a wanted rank are ordered, one window partition per (group, band).
     inside = Window.partitionBy(*keys, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (_join_on_keys(banded, targets, keys + ["__b"])
+    ranked = (join_null_safe(banded, targets, keys + ["__b"])
               .withColumn("__hi", F.col("__off") + F.sum("__c").over(inside))
               .withColumn("__lo", F.col("__hi") - F.col("__c")))
     picks = []

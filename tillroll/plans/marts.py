@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import cents, zero
 from ..operators.calendar import explode_days, explode_months, month_start, months_between_starts, utc_date, week_monday
-from ..operators.quantiles import ceil_rank, count_strictly_less, medians
+from ..operators.quantiles import ceil_rank, count_strictly_less, join_null_safe, medians, values_at_ranks
 from ..operators.rates import daily_rates, with_usd_rate
 from ..operators.scans import last_marker_before, time_chunk
 from ..session import checkpoint_root
@@ -172,14 +172,26 @@ def payment_method_mix_from(payments: DataFrame, rates_daily: DataFrame) -> Data
     return per.withColumn("share", F.col("n_payments") / F.sum("n_payments").over(w))
 
 
-def fulfilment_lead_time_from(history: DataFrame, current: DataFrame) -> DataFrame:
-    firsts = history.groupBy("purchase_id").agg(
+def _paid_and_shipped(history: DataFrame) -> DataFrame:
+    """Per purchase: its earliest paid and earliest shipped instants (null when never reached)."""
+    return history.groupBy("purchase_id").agg(
         F.min(F.when(F.col("status") == "paid", F.col("updated_at"))).alias("paid_at"),
         F.min(F.when(F.col("status") == "shipped", F.col("updated_at"))).alias("shipped_at"))
+
+
+def _lead_hours() -> F.Column:
+    return (F.unix_micros("shipped_at") - F.unix_micros("paid_at")) / F.lit(3.6e9)
+
+
+def _ship_groups(current: DataFrame) -> DataFrame:
+    return current.select("purchase_id", "channel", F.coalesce("ship_country", F.lit("none")).alias("ship_country"))
+
+
+def fulfilment_lead_time_from(history: DataFrame, current: DataFrame) -> DataFrame:
+    firsts = _paid_and_shipped(history)
     lead = (firsts.where(F.col("paid_at").isNotNull() & F.col("shipped_at").isNotNull())
-            .withColumn("lead_h", (F.unix_micros("shipped_at") - F.unix_micros("paid_at")) / F.lit(3.6e9)))
-    groups = current.select("purchase_id", "channel", F.coalesce("ship_country", F.lit("none")).alias("ship_country"))
-    rows = lead.join(groups, "purchase_id")
+            .withColumn("lead_h", _lead_hours()))
+    rows = lead.join(_ship_groups(current), "purchase_id")
     keys = ["channel", "ship_country"]
     stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_purchases"), F.avg("lead_h").alias("mean_h"),
                                     F.max("lead_h").alias("max_h"))
@@ -187,6 +199,32 @@ def fulfilment_lead_time_from(history: DataFrame, current: DataFrame) -> DataFra
     return stats.join(med, keys).select(*keys, "n_purchases", "mean_h", "median_h", "max_h")
 
 
+SLA_HOURS = (24, 48)
+
+
+def fulfilment_sla_from(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Per channel and ship country: paid purchases, the share shipped within 24 and 48 hours, slowest decile.
+
+    Every paid purchase counts in the shares' denominator; one not shipped (yet)
+    is outside both limits. Hours run from the earliest paid to the earliest
+    shipped status; shipping recorded before payment counts as within limits.
+    ``p90_h`` is the nearest-rank 90th percentile of shipped purchases' hours
+    (the smallest value with at least nine tenths at or below it), so a tenth
+    of shipped purchases took ``p90_h`` hours or longer.
+    """
+    firsts = _paid_and_shipped(history).where(F.col("paid_at").isNotNull())
+    rows = (firsts.withColumn("lead_h", F.when(F.col("shipped_at").isNotNull(), _lead_hours()))
+            .join(_ship_groups(current), "purchase_id"))
+    keys = ["channel", "ship_country"]
+    paid = F.count(F.lit(1))
+    shares = [(F.count(F.when(F.col("lead_h") <= h, 1)) / paid).alias(f"share_{h}h") for h in SLA_HOURS]
+    stats = rows.groupBy(*keys).agg(paid.alias("n_paid"), F.count("lead_h").alias("n_shipped"), *shares,
+                                    F.max("lead_h").alias("worst_h"))
+    slow = values_at_ranks(rows, keys, "lead_h", {"p90_h": ceil_rank(9)}).drop("n")
+    return (join_null_safe(stats, slow, keys, "left")
+            .select(*keys, "n_paid", "n_shipped", *[f"share_{h}h" for h in SLA_HOURS], "p90_h", "worst_h"))
+
+
 def revenue_anomalies_from(daily: DataFrame) -> DataFrame:
     per_day = daily.groupBy("placed_date").agg(F.sum("revenue_usd").alias("rev"))
     span = per_day.agg(F.min("placed_date").alias("d0"), F.max("placed_date").alias("d1"))
@@ -329,6 +367,12 @@ def fulfilment_lead_time(spark: SparkSession, base: str) -> DataFrame:
     return fulfilment_lead_time_from(P.status_history_from(purchases), P.current_state_from(purchases))
 
 
+def fulfilment_sla_report(spark: SparkSession, base: str) -> DataFrame:
+    """Share of paid purchases shipped within 24 and 48 hours per channel and ship country, slowest decile."""
+    purchases = ShopTables(spark, base).purchases
+    return fulfilment_sla_from(P.status_history_from(purchases), P.current_state_from(purchases))
+
+
 def revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Days whose revenue departs strongly from the preceding four weeks."""
     return revenue_anomalies_from(daily_revenue(spark, base))

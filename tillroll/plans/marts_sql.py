@@ -150,6 +150,28 @@ SELECT channel, ship_country, count(*) AS n_purchases, avg(lead_h) AS mean_h, me
 FROM l GROUP BY ALL
 """
 
+FULFILMENT_SLA_REPORT_SQL = f"""
+WITH x AS (
+  SELECT purchase_id, min(updated_at) FILTER (WHERE status = 'paid') AS pa,
+    min(updated_at) FILTER (WHERE status = 'shipped') AS sa
+  FROM ({PURCHASE_STATUS_HISTORY_SQL}) GROUP BY 1
+), l AS (
+  SELECT CASE WHEN x.sa IS NOT NULL THEN (epoch_us(x.sa) - epoch_us(x.pa)) / 3.6e9 END AS lead_h, cs.channel,
+    coalesce(cs.ship_country, 'none') AS ship_country
+  FROM x JOIN ({PURCHASE_CURRENT_STATE_SQL}) cs USING (purchase_id)
+  WHERE x.pa IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY channel, ship_country ORDER BY lead_h NULLS LAST) AS rn,
+    count(lead_h) OVER (PARTITION BY channel, ship_country) AS ns
+  FROM l
+)
+SELECT channel, ship_country, count(*) AS n_paid, count(lead_h) AS n_shipped,
+  count(*) FILTER (WHERE lead_h <= 24) / count(*) AS share_24h,
+  count(*) FILTER (WHERE lead_h <= 48) / count(*) AS share_48h,
+  max(lead_h) FILTER (WHERE rn = (ns * 9 + 9) // 10) AS p90_h, max(lead_h) AS worst_h
+FROM r GROUP BY ALL
+"""
+
 REVENUE_ANOMALIES_SQL = f"""
 WITH pd AS (SELECT placed_date AS day, sum(revenue_usd) AS rev FROM ({DAILY_REVENUE_SQL}) GROUP BY 1),
 sp AS (SELECT min(day) AS d0, max(day) AS d1 FROM pd),
