@@ -21,6 +21,7 @@ CASES = {
     "refund_rate_by_channel": (M.refund_rate_by_channel, MS.REFUND_RATE_BY_CHANNEL_SQL),
     "guest_vs_member_sales": (M.guest_vs_member_sales, MS.GUEST_VS_MEMBER_SALES_SQL),
     "payment_method_mix": (M.payment_method_mix, MS.PAYMENT_METHOD_MIX_SQL),
+    "payment_failure_report": (M.payment_failure_report, MS.PAYMENT_FAILURE_REPORT_SQL),
     "fulfilment_lead_time": (M.fulfilment_lead_time, MS.FULFILMENT_LEAD_TIME_SQL),
     "fulfilment_sla_report": (M.fulfilment_sla_report, MS.FULFILMENT_SLA_REPORT_SQL),
     "revenue_anomalies": (M.revenue_anomalies, MS.REVENUE_ANOMALIES_SQL),

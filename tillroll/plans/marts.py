@@ -172,6 +172,30 @@ def payment_method_mix_from(payments: DataFrame, rates_daily: DataFrame) -> Data
     return per.withColumn("share", F.col("n_payments") / F.sum("n_payments").over(w))
 
 
+def payment_failure_report_from(payments: DataFrame) -> DataFrame:
+    """Per UTC month of ``paid_at`` and payment method: attempts, failures and failures later recovered.
+
+    Attempts are captured and failed payments (refunds are not attempts); exact
+    repeated rows count once. A failed attempt is recovered when its purchase
+    has a captured payment at or after it, by any method: that holds exactly
+    when the purchase's last capture is not earlier, so each failure meets
+    one row per purchase instead of every other attempt of the purchase.
+    """
+    attempts = payments.where(F.col("status").isin("captured", "failed")).distinct()
+    last_capture = attempts.where(F.col("status") == "captured").groupBy("purchase_id").agg(
+        F.max("paid_at").alias("__last_cap"))
+    failed = F.col("status") == "failed"
+    rows = (attempts.join(last_capture, "purchase_id", "left")
+            .select(F.trunc(utc_date("paid_at"), "month").alias("month"), "method", failed.alias("__failed"),
+                    (failed & F.coalesce(F.col("__last_cap") >= F.col("paid_at"), F.lit(False))).alias("__rec")))
+    n_failed = F.count(F.when(F.col("__failed"), 1))
+    n_rec = F.count(F.when(F.col("__rec"), 1))
+    return rows.groupBy("month", "method").agg(
+        F.count(F.lit(1)).alias("n_attempts"), n_failed.alias("n_failed"),
+        (n_failed / F.count(F.lit(1))).alias("failure_rate"), n_rec.alias("n_recovered"),
+        F.when(n_failed > 0, n_rec / n_failed).alias("recovery_rate"))
+
+
 def _paid_and_shipped(history: DataFrame) -> DataFrame:
     """Per purchase: its earliest paid and earliest shipped instants (null when never reached)."""
     return history.groupBy("purchase_id").agg(
@@ -361,6 +385,11 @@ def payment_method_mix(spark: SparkSession, base: str) -> DataFrame:
     return payment_method_mix_from(t.payments, daily_rates(t.currency_rates))
 
 
+def payment_failure_report(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly failure and recovery rates of payment attempts per method."""
+    return payment_failure_report_from(ShopTables(spark, base).payments)
+
+
 def fulfilment_lead_time(spark: SparkSession, base: str) -> DataFrame:
     """Hours from payment to shipping per channel and ship country."""
     purchases = ShopTables(spark, base).purchases

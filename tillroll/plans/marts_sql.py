@@ -135,6 +135,21 @@ g AS (
 SELECT month, method, n_payments, amount_usd, n_payments / sum(n_payments) OVER (PARTITION BY month) AS share FROM g
 """
 
+PAYMENT_FAILURE_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments WHERE status IN ('captured', 'failed')),
+lc AS (SELECT purchase_id, max(paid_at) AS last_cap FROM p WHERE status = 'captured' GROUP BY 1),
+a AS (
+  SELECT CAST(date_trunc('month', CAST(p.paid_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month, p.method,
+    p.status = 'failed' AS failed, p.status = 'failed' AND coalesce(lc.last_cap >= p.paid_at, false) AS rec
+  FROM p LEFT JOIN lc USING (purchase_id)
+)
+SELECT month, method, count(*) AS n_attempts, count(*) FILTER (WHERE failed) AS n_failed,
+  count(*) FILTER (WHERE failed) / count(*) AS failure_rate, count(*) FILTER (WHERE rec) AS n_recovered,
+  CASE WHEN count(*) FILTER (WHERE failed) > 0
+    THEN count(*) FILTER (WHERE rec) / count(*) FILTER (WHERE failed) END AS recovery_rate
+FROM a GROUP BY ALL
+"""
+
 FULFILMENT_LEAD_TIME_SQL = f"""
 WITH x AS (
   SELECT purchase_id, min(updated_at) FILTER (WHERE status = 'paid') AS pa,
