@@ -3,6 +3,7 @@
 import random
 
 from tillroll.operators.quantiles import ceil_rank, count_strictly_less, medians, values_at_ranks
+from tillroll.operators.graph import connected_components
 from tillroll.operators.scans import sessionize
 
 
@@ -86,3 +87,35 @@ def test_sessionize_matches_brute_force_across_chunks(spark):
             prev = us
             expected[e] = (sess, seq)
     assert got == expected
+
+
+def _union_find_components(device_ids, edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for d, a in edges:
+        parent[find(("d", d))] = find(("a", a))
+    groups = {}
+    for d, a in edges:
+        groups.setdefault(find(("a", a)), []).append(a)
+    return {d: min(groups[find(("d", d))]) if find(("d", d)) in groups else None for d in device_ids}
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # Made-up identity links: a 400-step chain (device i shares account i with device i + 1), a star,
+    # and devices never signed in.
+    rng = random.Random(29)
+    edges = [(f"c{i}", 10_000 - i) for i in range(400)] + [(f"c{i + 1}", 10_000 - i) for i in range(400)]
+    edges += [(f"s{rng.randint(0, 5)}", 50_000 + a) for a in range(30)] + [("s0", 50_000)]
+    edges = sorted(set(edges))
+    device_ids = sorted({d for d, _ in edges} | {"lonely1", "lonely2"})
+    e = spark.createDataFrame(edges, "device_id string, shopper_id long")
+    d = spark.createDataFrame([(x,) for x in device_ids], "device_id string")
+    got = {r.device_id: r.person_id for r in connected_components(d, e, max_rounds=40).collect()}
+    assert got == _union_find_components(device_ids, edges)
