@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
-# (runtime coalescing, skew-join splitting, size-checked broadcast switching).
+# (runtime coalescing, skew-join splitting, size-checked broadcast switching),
+# and streaming state kept in RocksDB (off the JVM heap, incremental
+# checkpoints) since per-window and per-device state grows with traffic.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
