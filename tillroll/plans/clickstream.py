@@ -437,8 +437,11 @@ def write_clean_events(clean: DataFrame, path: str) -> None:
 
     Only the dates present in ``clean`` are replaced (dynamic partition
     overwrite), so re-running a day's ingestion leaves the same table.
+    Rows are rebalanced by date: adaptive execution splits a large day into
+    advisory-size tasks and merges small ones, so a day never lands in one
+    task and small days do not scatter into many tiny files.
     """
-    (clean.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clean.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 
 

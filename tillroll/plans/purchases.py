@@ -222,8 +222,12 @@ def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- writers
 
 def write_facts(facts: DataFrame, path: str) -> None:
-    """Write the fact table partitioned by placed month; re-writing a month replaces it."""
-    (facts.withColumn("placed_month", F.trunc("placed_date", "month"))
+    """Write the fact table partitioned by placed month; re-writing a month replaces it.
+
+    Rows are rebalanced by month first (large months split into advisory-size
+    tasks), so each task writes into few month folders.
+    """
+    (facts.withColumn("placed_month", F.trunc("placed_date", "month")).hint("rebalance", "placed_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("placed_month").parquet(path))
 
