@@ -102,14 +102,20 @@ def similar_products_from(buyers: DataFrame, min_buyers: int = 5, bands: int = 4
     right = buckets.select(F.col("product_id").alias("product_b"), "band", "h")
     cand = (left.join(right, ["band", "h"]).where(F.col("product_a") < F.col("product_b"))
             .select("product_a", "product_b").distinct())
-    ba = b.select(F.col("product_id").alias("product_a"), "shopper_id")
-    bb = b.select(F.col("product_id").alias("product_b"), "shopper_id")
-    inter = (cand.join(ba, "product_a").join(bb, ["product_b", "shopper_id"])
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("inter")))
     na = kept.select(F.col("product_id").alias("product_a"), F.col("n").alias("na"))
     nb = kept.select(F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
-    j = inter.join(na, "product_a").join(nb, "product_b").withColumn(
-        "est_jaccard", F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter")))
+    sized = cand.join(na, "product_a").join(nb, "product_b")
+    # Count common buyers by walking the buyers of the pair's product with fewer of them and
+    # probing the other's: a pair with a very popular product costs the smaller list, not the larger.
+    a_smaller = F.col("na") <= F.col("nb")
+    oriented = sized.select("product_a", "product_b", "na", "nb",
+                            F.when(a_smaller, F.col("product_a")).otherwise(F.col("product_b")).alias("__walk"),
+                            F.when(a_smaller, F.col("product_b")).otherwise(F.col("product_a")).alias("__probe"))
+    walk = b.select(F.col("product_id").alias("__walk"), "shopper_id")
+    probe = b.select(F.col("product_id").alias("__probe"), "shopper_id")
+    inter = (oriented.join(walk, "__walk").join(probe, ["__probe", "shopper_id"])
+             .groupBy("product_a", "product_b", "na", "nb").agg(F.count(F.lit(1)).alias("inter")))
+    j = inter.withColumn("est_jaccard", F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter")))
     return j.where(F.col("est_jaccard") >= min_jaccard).select("product_a", "product_b", "est_jaccard")
 
 
