@@ -119,3 +119,12 @@ def test_connected_components_on_a_long_chain(spark):
     d = spark.createDataFrame([(x,) for x in device_ids], "device_id string")
     got = {r.device_id: r.person_id for r in connected_components(d, e, max_rounds=40).collect()}
     assert got == _union_find_components(device_ids, edges)
+
+
+def test_sessionize_keeps_rows_with_a_null_key(spark):
+    # Made-up events, some without a device.
+    rows = [(1, None, 0), (2, None, 600), (3, None, 7200), (4, "d", 0), (5, "d", 60)]
+    df = spark.createDataFrame(rows, "event_id long, device_id string, s long").selectExpr(
+        "event_id", "device_id", "timestamp_seconds(s) AS ts")
+    got = {r.event_id: r.session_no for r in sessionize(df, "device_id", "ts", "event_id", 1800, 3600).collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1}

@@ -19,23 +19,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scalars import with_total
+from .scalars import join_null_safe, with_total
 
 RANK_BANDS = 256
 CUT_ACCURACY = 10_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null keys as equal (a null group is a group)."""
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        eq = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = eq if cond is None else cond & eq
-    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
-
-
 def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
                     ranks: dict[str, Callable[[Column], Column]],
                     bands: int = RANK_BANDS) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Attach a table-wide aggregate (a total, a maximum) to every row."""
+"""Attach a table-wide aggregate (a total, a maximum) to every row; join on keys that may be null."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +16,14 @@ def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
     """
     return (df.withColumn("__one", F.lit(1))
             .join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one").drop("__one"))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (a null group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

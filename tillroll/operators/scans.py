@@ -6,9 +6,10 @@ would make one task sort a tenth of the data. These scans split each key's
 rows into time chunks (one hour by default) and run the window per
 (key, chunk). What crosses a chunk boundary (the previous row's value, a
 running count, the last marker seen) is carried by a small table with one row
-per (key, chunk), scanned per key and joined back on (key, chunk). The
-row-level work is partitioned by (key, chunk), so a hot key is spread over as
-many tasks as it has chunks.
+per (key, chunk), scanned per key and joined back on (key, chunk), null keys
+matching each other as a window's partitions treat them, so no row is
+dropped. The row-level work is partitioned by (key, chunk), so a hot key is
+spread over as many tasks as it has chunks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .scalars import join_null_safe
+
 CHUNK_SECONDS = 3600
 
 
@@ -58,7 +61,7 @@ def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int
         F.lag("__last_ts").over(cw).alias("__prev_chunk_ts"))
     local_idx = F.row_number().over(lw)
     prev_local = F.lag(ts).over(lw)
-    d = d.select("*", local_idx.alias("__li"), prev_local.alias("__prev_local")).join(carry1, [*keys, chunk])
+    d = join_null_safe(d.select("*", local_idx.alias("__li"), prev_local.alias("__prev_local")), carry1, [*keys, chunk])
     prev_ts = F.when(F.col("__li") == 1, F.col("__prev_chunk_ts")).otherwise(F.col("__prev_local"))
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(prev_ts)
     d = d.withColumn("is_start", prev_ts.isNull() | (gap > F.lit(gap_seconds * 1_000_000))) \
@@ -74,7 +77,7 @@ def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int
     carry2 = starts.select(*keys, chunk,
                            F.coalesce(F.sum("__ns").over(before), F.lit(0)).alias("__starts_before"),
                            F.max("__ls").over(before).alias("__carry_start_g"))
-    d = d.join(carry2, [*keys, chunk])
+    d = join_null_safe(d, carry2, [*keys, chunk])
     start_g = F.coalesce(F.col("__run_start_g"), F.col("__carry_start_g"))
     out = d.withColumn("session_no", (F.col("__starts_before") + F.col("__run_starts")).cast("int")) \
            .withColumn("event_seq", (F.col("__g") - start_g + 1).cast("int"))
@@ -107,7 +110,7 @@ def last_markers_before(df: DataFrame, key: str, order: Sequence[Column], chunk:
     cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*keys, "__chunk", *[F.last(f"__p{n}", ignorenulls=True).over(cw).alias(f"__c{n}")
                                                  for n in range(len(specs))])
-    joined = d.select("*", *locals_).join(carry, [*keys, "__chunk"])
+    joined = join_null_safe(d.select("*", *locals_), carry, [*keys, "__chunk"])
     for n, (_, _, out) in enumerate(specs):
         joined = joined.withColumn(out, F.coalesce(F.col(f"__l{n}"), F.col(f"__c{n}.v")))
     drop = ["__chunk", "__ord"] + [f"__{x}{n}" for n in range(len(specs)) for x in ("m", "v", "l", "c")]
@@ -134,6 +137,6 @@ def running_sum(df: DataFrame, key: str, order: Sequence[Column], chunk: Column,
     totals = d.groupBy(*keys, "__chunk").agg(F.sum("__val").alias("__tot"))
     cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "__chunk", F.coalesce(F.sum("__tot").over(cw), F.lit(0)).alias("__before"))
-    joined = d.select("*", F.sum("__val").over(lw).alias("__local")).join(carry, [*keys, "__chunk"])
+    joined = join_null_safe(d.select("*", F.sum("__val").over(lw).alias("__local")), carry, [*keys, "__chunk"])
     return joined.withColumn(out, F.col("__before") + F.col("__local")).drop(
         "__chunk", "__ord", "__val", "__local", "__before")
