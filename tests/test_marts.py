@@ -42,3 +42,31 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     n = assert_same(job(spark, base), duck(base), sql)
     assert n > 0
+
+
+def test_payment_failure_report_edge_cases(spark):
+    # Made-up payment attempts: recovery at the same instant, a failure after the last capture,
+    # a failure without a purchase, a refund (not an attempt) and an exact repeated row.
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, 10, t, "card", "failed"), (2, 10, t, "wallet", "captured"),
+        (3, 11, t, "card", "captured"), (4, 11, t + dt.timedelta(hours=1), "card", "failed"),
+        (5, None, t, "card", "failed"), (5, None, t, "card", "failed"),
+        (6, 12, t, "card", "refunded"),
+        (7, 13, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), "card", "failed"),
+        (8, 13, dt.datetime(2025, 4, 2, tzinfo=dt.timezone.utc), "card", "captured"),
+    ]
+    df = spark.createDataFrame(
+        [(pid, pur, ts, Decimal("1.00"), "EUR", m, st) for pid, pur, ts, m, st in rows],
+        "payment_id long, purchase_id long, paid_at timestamp, amount decimal(12,2), currency string, "
+        "method string, status string")
+    got = {(str(r.month), r.method): (r.n_attempts, r.n_failed, r.n_recovered, r.recovery_rate)
+           for r in M.payment_failure_report_from(df).collect()}
+    assert got == {
+        ("2025-03-01", "card"): (4, 3, 1, 1 / 3),
+        ("2025-03-01", "wallet"): (1, 0, 0, None),
+        ("2025-04-01", "card"): (2, 1, 1, 1.0),
+    }
