@@ -70,3 +70,27 @@ def test_payment_failure_report_edge_cases(spark):
         ("2025-03-01", "wallet"): (1, 0, 0, None),
         ("2025-04-01", "card"): (2, 1, 1, 1.0),
     }
+
+
+def test_fulfilment_sla_edge_cases(spark):
+    # Made-up status changes: shipped before paid, exactly at the limits, paid but never shipped,
+    # shipped but never paid, paid twice, and no ship country.
+    import datetime as dt
+
+    t = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    hours = [-2, 5, 10, 20, 24, 30, 47, 48, 60, 100]
+    history, current = [], []
+    for pid, h in enumerate(hours, start=1):
+        history += [(pid, "paid", t), (pid, "shipped", t + dt.timedelta(hours=h))]
+        current.append((pid, "web", "DE"))
+    history += [(11, "paid", t), (12, "shipped", t)]
+    current += [(11, "web", "DE"), (12, "web", "DE"), (13, "app", None)]
+    history += [(13, "paid", t + dt.timedelta(hours=5)), (13, "paid", t), (13, "shipped", t + dt.timedelta(hours=30))]
+    h = spark.createDataFrame(history, "purchase_id long, status string, updated_at timestamp")
+    c = spark.createDataFrame(current, "purchase_id long, channel string, ship_country string")
+    got = {(r.channel, r.ship_country): (r.n_paid, r.n_shipped, r.share_24h, r.share_48h, r.p90_h, r.worst_h)
+           for r in M.fulfilment_sla_from(h, c).collect()}
+    assert got == {
+        ("web", "DE"): (11, 10, 5 / 11, 8 / 11, 60.0, 100.0),
+        ("app", "none"): (1, 1, 0.0, 1.0, 30.0, 30.0),
+    }
