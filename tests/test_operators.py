@@ -2,8 +2,11 @@
 
 import random
 
-from tillroll.operators.quantiles import ceil_rank, count_strictly_less, medians, values_at_ranks
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from tillroll.operators.graph import connected_components
+from tillroll.operators.quantiles import ceil_rank, count_strictly_less, median_rank_low, medians, values_at_ranks
 from tillroll.operators.scans import sessionize
 
 
@@ -128,3 +131,19 @@ def test_sessionize_keeps_rows_with_a_null_key(spark):
         "event_id", "device_id", "timestamp_seconds(s) AS ts")
     got = {r.event_id: r.session_no for r in sessionize(df, "device_id", "ts", "event_id", 1800, 3600).collect()}
     assert got == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", None]),
+                               st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=60),
+       bands=st.integers(1, 9))
+def test_values_at_ranks_property(spark, rows, bands):
+    df = spark.createDataFrame(rows, "k string, v int")
+    ranks = {"lo": lambda n: n - n + 1, "mid": median_rank_low, "top": lambda n: n}
+    got = {r.k: (r.n, r.lo, r.mid, r.top) for r in values_at_ranks(df, ["k"], "v", ranks, bands=bands).collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    want = {k: (len(vs), min(vs), sorted(vs)[(len(vs) + 1) // 2 - 1], max(vs)) for k, vs in groups.items()}
+    assert got == want
