@@ -214,6 +214,14 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """The documents that pass all rules, with their columns as they are."""
+    row = F.xxhash64(*docs.columns)
+    judged = judge(measured_table(docs.withColumn("row", row), vocabulary, "doc_id", "row"))
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("__id"), F.col("row").alias("__row")).distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["__id"]) & (row == rejected["__row"]), "left_anti")
+
+
 def document_quality(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """Judge every document: its measures, ``base_failed`` and the verdict ``kept``."""
     docs = spark.read.parquet(f"{base}/documents.parquet")

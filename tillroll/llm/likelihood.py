@@ -3,9 +3,13 @@
 A word can be cut into a public vocabulary's pieces in many ways. Its
 probability is the sum over all of them, by forward recursion in log space.
 The vocabulary and its cuts are used as they are; how likely each piece is, is
-counted in the training documents. Words seen in training are also pieces of
-their own: the lattice has an arc over the whole word, weighted by its count,
-and shares the rest of the probability by the pieces (Witten-Bell).
+counted over the distinct words of the training documents. Words seen in
+training are pieces of their own: the lattice has an arc over the whole word,
+weighted by its count in the document's language, then by its count in all, and
+leaves the rest of the probability to the pieces (Witten-Bell).
+
+Languages fall into a fixed number of classes by hash, so that a column with
+many odd values costs no more than one with a few languages.
 
 A document's probability is the product over its words and one end. So each
 distinct word is scored once, in a table that grows with the corpus. Documents
@@ -20,14 +24,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .storage import materialize
@@ -36,6 +41,7 @@ from .words import split_words
 VOCABULARY = "piece_bpe_32k.model"
 #: Words whose scores every task holds.
 FREQUENT = 200_000
+LANGUAGE_CLASSES = 64
 #: Distinct words a task counts before it passes them on.
 _FLUSH = 500_000
 _SPACE = "▁"
@@ -48,29 +54,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 1, F.lit(False))
 
 
+def language_class(lang: Column) -> Column:
+    return F.pmod(F.xxhash64(lang), F.lit(LANGUAGE_CLASSES)).cast("int")
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Every ``word`` of the corpus and its number ``n`` in the training documents (held_out, text)."""
+    """Every ``word`` of each language class, its number ``n`` in the class's training documents and ``total`` in all.
+
+    ``docs`` has class, held_out and text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: defaultdict[int, Counter] = defaultdict(Counter)
         for batch in batches:
-            for out, text in zip(batch.column("held_out"), batch.column("text")):
+            for group, out, text in zip(*(batch.column(c) for c in ("class", "held_out", "text"))):
                 words = split_words(text.as_py())
                 words.append(_END)
-                if out.as_py():
-                    counts.update(dict.fromkeys(words, 0))
-                else:
-                    counts.update(words)
-                if len(counts) > _FLUSH:
-                    yield _counted(counts)
-                    counts.clear()
-        yield _counted(counts)
+                here = counts[group.as_py()]
+                here.update(dict.fromkeys(words, 0) if out.as_py() else words)
+                if len(here) > _FLUSH:
+                    yield _counted(group.as_py(), here)
+                    here.clear()
+        for group, here in counts.items():
+            yield _counted(group, here)
 
-    rows = docs.select("held_out", F.col("text").cast("binary").alias("text")).mapInArrow(run, "word binary, n long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+    rows = docs.select("class", "held_out", F.col("text").cast("binary").alias("text"))
+    counted = rows.mapInArrow(run, "class int, word binary, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return counted.withColumn("total", F.sum("n").over(Window.partitionBy("word")))
 
 
-def _counted(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+def _counted(group: int, counts: Counter) -> pa.RecordBatch:
+    columns = [pa.array([group] * len(counts), pa.int32()), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["class", "word", "n"])
 
 
 @lru_cache(maxsize=1)
@@ -81,19 +95,23 @@ def _tokenizer(model: bytes):
 
 
 def piece_counts(words: DataFrame, model) -> DataFrame:
-    """How often the vocabulary's own cuts use each piece in training words; ``model`` is a broadcast file."""
+    """In how many training words of a class the vocabulary's own cuts use each piece; ``model`` is a broadcast file.
+
+    Words count once, since the pieces are there for words that haven't been seen.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model.value)
-        totals = np.zeros(tokenizer.get_piece_size(), dtype=np.int64)
+        totals = np.zeros((LANGUAGE_CLASSES, tokenizer.get_piece_size()), dtype=np.int64)
         for batch in batches:
-            texts = [word.decode() for word in batch.column("word").to_pylist()]
-            cuts = tokenizer.encode(texts, num_threads=1)
-            times = np.repeat(batch.column("n").to_numpy(), list(map(len, cuts)))
-            np.add.at(totals, np.fromiter((piece for cut in cuts for piece in cut), np.int64, len(times)), times)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["piece", "n"])
+            cuts = tokenizer.encode([word.decode() for word in batch.column("word").to_pylist()], num_threads=1)
+            groups = np.repeat(batch.column("class").to_numpy(), list(map(len, cuts)))
+            np.add.at(totals, (groups, np.fromiter(chain.from_iterable(cuts), np.int64, len(groups))), 1)
+        groups, used = np.nonzero(totals)
+        columns = [pa.array(groups.astype(np.int32)), pa.array(used), pa.array(totals[groups, used])]
+        yield pa.RecordBatch.from_arrays(columns, names=["class", "piece", "n"])
 
-    return words.where("n > 0 AND word != X''").mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    seen = words.where("n > 0 AND word != X''").select("class", "word")
+    return seen.mapInArrow(run, "class int, piece long, n long").groupBy("class", "piece").agg(F.sum("n").alias("n"))
 
 
 class Lattice:
@@ -105,12 +123,12 @@ class Lattice:
 
     @classmethod
     def fitted(cls, tokenizer, counts: dict[int, int], words: int) -> Lattice:
-        """Every piece counts half a time more than seen, so that none is impossible."""
-        usable = [k for k in range(tokenizer.get_piece_size()) if not (tokenizer.is_control(k) or tokenizer.is_unknown(k) or tokenizer.is_unused(k))]
-        total = math.log(sum(counts.values()) + words + 0.5 * (len(usable) + 1))
-        score = {k: math.log(counts.get(k, 0) + 0.5) - total for k in usable}
-        plain = {tokenizer.id_to_piece(k): s for k, s in score.items() if not tokenizer.is_byte(k)}
-        return cls(plain, [s for k, s in sorted(score.items()) if tokenizer.is_byte(k)], math.log(words + 0.5) - total)
+        """Weights by the pieces' counts and the number of words they were counted in; any byte can occur."""
+        spelled = [k for k in range(tokenizer.get_piece_size()) if tokenizer.is_byte(k)]
+        total = math.log(sum(counts.values()) + words + 0.5 * (len(spelled) + 1))
+        unusable = {*spelled, tokenizer.unk_id()}
+        plain = {tokenizer.id_to_piece(k): math.log(n) - total for k, n in counts.items() if k not in unusable}
+        return cls(plain, [math.log(counts.get(k, 0) + 0.5) - total for k in spelled], math.log(words + 0.5) - total)
 
     def log_probability(self, word: str) -> float:
         text = _SPACE + word
@@ -128,38 +146,46 @@ class Lattice:
         return reached[-1] + self.end
 
 
-def _with_lattice(words: DataFrame, lattice) -> DataFrame:
+def _with_lattice(words: DataFrame, lattices) -> DataFrame:
+    names = [*words.columns, "lattice"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = lattice.value.log_probability
         for batch in batches:
-            scores = pa.array([score(word.decode()) for word in batch.column("word").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=["word", "n", "lattice"])
+            pairs = zip(batch.column("class").to_pylist(), batch.column("word").to_pylist())
+            scores = pa.array([lattices.value[group].log_probability(word.decode()) for group, word in pairs], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=names)
 
-    return words.select("word", "n").mapInArrow(run, "word binary, n long, lattice double")
+    return words.mapInArrow(run, words.withColumn("lattice", F.lit(0.0)).schema)
 
 
 def score_words(words: DataFrame, model: bytes) -> tuple[DataFrame, int]:
-    """Log10 scores of each word, and the number of training tokens.
+    """Log10 scores of each class's words, and the number of training tokens.
 
     ``base`` is the plain word frequency with half a count added, ``score`` the
     lattice's probability.
     """
-    context = words.sparkSession.sparkContext
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"),
-                      F.coalesce(F.sum(F.when(F.col("word") != _END, F.col("n"))), F.lit(0)).alias("words")).first()
-    tokens, distinct = total["tokens"], total["distinct"]
-    counts = {row["piece"]: row["n"] for row in piece_counts(words, context.broadcast(model)).collect()}  # no more than pieces
-    lattice = context.broadcast(Lattice.fitted(_tokenizer(model), counts, total["words"]))
-    n, ten = F.col("n"), math.log(10)
-    base = F.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-    if tokens:
-        rest = F.col("lattice") + math.log(distinct / (tokens + distinct))
-        # log(a + b) for a seen share and the lattice's part, which can be too small for a plain number
-        seen = F.log(n / F.lit(float(tokens + distinct)))
-        score = F.when(n == 0, rest).otherwise(seen + F.log1p(F.exp(rest - seen)))
-    else:
-        score = F.col("lattice")
-    return _with_lattice(words, lattice).select("word", "n", base.alias("base"), (score / ten).alias("score")), tokens
+    context, seen = words.sparkSession.sparkContext, F.col("n") > 0
+    sizes = words.groupBy("class").agg(F.sum("n").alias("tokens"), F.count_if(seen).alias("distinct"),
+                                       F.count_if(seen & (F.col("word") != _END)).alias("words")).collect()  # a row per class
+    tokens = sum(row["tokens"] for row in sizes)
+    distinct = words.where("total > 0").agg(F.count_distinct("word")).first()[0]
+    counts: defaultdict[int, dict[int, int]] = defaultdict(dict)
+    for row in piece_counts(words, context.broadcast(model)).collect():  # no more than classes times pieces
+        counts[row["class"]][row["piece"]] = row["n"]
+    lattices = {row["class"]: Lattice.fitted(_tokenizer(model), counts[row["class"]], row["words"]) for row in sizes}
+    base = F.log10((F.col("total") + 0.5) / (tokens + 0.5 * (distinct + 1)))
+
+    # The seen part of a word's probability, and the logarithm of what is left to the pieces.
+    everywhere, left = (F.col("total") / (tokens + distinct), distinct / (tokens + distinct)) if tokens else (F.lit(0.0), 1.0)
+    known = F.create_map(*(F.lit(x) for row in sizes for x in (row["class"], float(row["tokens"] + row["distinct"])))) if sizes else F.lit(None)
+    fresh = F.create_map(*(F.lit(x) for row in sizes for x in (row["class"], float(row["distinct"])))) if sizes else F.lit(None)
+    size, new = (F.element_at(m, F.col("class")) if sizes else F.lit(0.0) for m in (known, fresh))
+    novel = F.when(size > 0, new / size).otherwise(1.0)
+    direct = F.when(size > 0, F.col("n") / size).otherwise(0.0) + novel * everywhere
+    rest = F.col("lattice") + F.log(novel * left)
+    score = F.when(direct > 0, F.log(direct) + F.log1p(F.exp(rest - F.log(direct)))).otherwise(rest)
+    scored = _with_lattice(words, context.broadcast(lattices))
+    return scored.select("class", "word", "n", "total", base.alias("base"), (score / math.log(10)).alias("score")), tokens
 
 
 _LOOKUP = ("row long, n_tokens long, n_known long, base_score double, score double, "
@@ -176,15 +202,17 @@ def _looked_up(docs: DataFrame, frequent) -> DataFrame:
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, known, base, score = frequent.value
-        place = {word: k for k, word in enumerate(listed)}
+        groups, listed, known, base, score = frequent.value
+        places_of: defaultdict[int, dict[bytes, int]] = defaultdict(dict)
+        for k, (group, word) in enumerate(zip(groups, listed)):
+            places_of[group][word] = k
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             sums, rare = [], []
-            for text in batch.column("text"):
+            for group, text in zip(batch.column("class"), batch.column("text")):
                 words = split_words(text.as_py())
                 words.append(_END)
-                places = list(map(place.get, words))
+                places = list(map(places_of[group.as_py()].get, words))
                 others = Counter(word for word, k in zip(words, places) if k is None) if None in places else {}
                 here = np.array([k for k in places if k is not None], dtype=np.int64)
                 sums.append((row, len(words), int(known[here].sum()), float(base[here].sum()), float(score[here].sum())))
@@ -197,21 +225,22 @@ def _looked_up(docs: DataFrame, frequent) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Scores of ``docs`` (doc_id, held_out, text), learned from those not held out.
+    """Scores of ``docs`` (doc_id, lang, held_out, text), learned from those not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
     """
     with open(vocabulary, "rb") as file:
         model = file.read()
+    docs = docs.select("doc_id", "held_out", language_class(F.col("lang")).alias("class"), "text")
     counts = materialize(word_counts(docs), "word-counts")
     scored, tokens = score_words(counts, model)
     scored = materialize(scored, "word-scores")
-    top = scored.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = scored.orderBy(F.desc("n"), "word", "class").limit(FREQUENT).toPandas()
     frequent = docs.sparkSession.sparkContext.broadcast(
-        ([bytes(word) for word in top["word"]], (top["n"] > 0).to_numpy(), top["base"].to_numpy(), top["score"].to_numpy()))
-    partly = materialize(_looked_up(docs.select("doc_id", "held_out", "text"), frequent), "document-words")
-    rest = partly.select("row", F.inline("rare")).join(scored, "word").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
+        (top["class"].tolist(), [bytes(word) for word in top["word"]], (top["total"] > 0).to_numpy(), top["base"].to_numpy(), top["score"].to_numpy()))
+    partly = materialize(_looked_up(docs, frequent), "document-words")
+    rest = partly.select("row", "class", F.inline("rare")).join(scored, ["class", "word"]).groupBy("row").agg(
+        F.sum(F.when(F.col("total") > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.col("base")).alias("base"), F.sum(F.col("times") * F.col("score")).alias("more"))
     zero = F.lit(0)
     return partly.drop("rare").join(rest, "row", "left").select(
@@ -222,5 +251,6 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """Log10 probability of every document, beside that of a plain word model."""
-    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    docs = spark.read.parquet(f"{base}/documents.parquet").select(
+        "doc_id", "lang", held_out(F.col("doc_id")).alias("held_out"), "text")
     return score_documents(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))

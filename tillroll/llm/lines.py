@@ -83,6 +83,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                       F.coalesce("removed_chars", F.lit(0)).cast("long").alias("removed_chars"))
 
 
+def cleaned_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages; those left with crumbs only, which were copies, go.
+
+    ``n_chars``, where there is one, follows the text.
+    """
+    cleaned = without_repeats(docs)
+    whole = F.length("text") + F.col("removed_chars")
+    rows = cleaned.where((F.col("removed_chunks") == 0) | (F.length("text") >= MIN_LEFT * whole))
+    if "n_chars" in docs.columns:
+        size = F.when(F.col("removed_chunks") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        rows = rows.withColumn("n_chars", size)
+    return rows.select(*docs.columns)
+
+
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """All documents with their text free of repeated passages, and what was taken out."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")

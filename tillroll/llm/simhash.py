@@ -142,11 +142,11 @@ def near_links(marks: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each document's ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of its group.
+    """Each document's ``fingerprint``, ``group`` and ``component_id``, the smallest ``doc_id`` of its group.
 
     ``docs`` needs ``doc_id`` and ``text``; its other columns pass through.
     """
-    kept = [c for c in docs.columns if c != "component_id"]
+    kept = [c for c in docs.columns if c not in ("group", "component_id")]
     marked = materialize(fingerprints(docs.select(*kept), shingle_words), "simhash-fingerprints")
     marks = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     groups = connected_components(near_links(marks))
@@ -155,8 +155,25 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     least = rooted.where(F.col("root") != F.col("fingerprint")).groupBy("root").agg(F.min("smallest").alias("other"))
     roots = rooted.where(F.col("root") == F.col("fingerprint")).join(least, "root", "left").select(
         "root", F.least("smallest", "other").alias("component_id"))
-    labels = rooted.join(roots, "root").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select(*marked.columns, "component_id")
+    labels = rooted.join(roots, "root").select("fingerprint", F.col("root").alias("group"), "component_id")
+    return marked.join(labels, "fingerprint").select(*marked.columns, "group", "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group, a null id last, with its columns as they are.
+
+    Rows that are equal in all columns are told apart by nothing, so one of them stays.
+    """
+    row = F.xxhash64(*docs.columns)
+    grouped = duplicate_groups(docs.select("doc_id", row.alias("row"), "text"))
+    members = grouped.groupBy("group", "doc_id", "row").agg(F.count("*").alias("times"))
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "times")).alias("first"))
+    chosen = materialize(first.select(F.col("first.doc_id").alias("__id"), F.col("first.row").alias("__row"), F.col("first.times").alias("__times")), "simhash-kept")
+
+    def rows(which: DataFrame) -> DataFrame:
+        return docs.join(which, docs["doc_id"].eqNullSafe(which["__id"]) & (row == which["__row"]), "left_semi")
+
+    return rows(chosen.where("__times = 1")).union(rows(chosen.where("__times > 1")).dropDuplicates())
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
