@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into lines: pieces that end with a line break or at punctuation.
-A rolling hash over the hashes of two neighbouring lines decides where a chunk
+Texts are cut into short lines: at line breaks and punctuation, and long
+stretches are wrapped after words with common last letters, so that a passage
+written as one line has places to cut, too. A rolling hash over the hashes of two neighbouring lines decides where a chunk
 of lines ends. The cuts depend on the words around them alone, so a passage
 falls into the same chunks wherever it stands. Chunks of several lines that
 occur more than once, in one document or in many, are removed except for their
@@ -24,60 +25,86 @@ from pyspark.sql import functions as F
 from .storage import materialize
 
 #: Ends of lines. The end belongs to the line, so that lines joined again give the text.
-LINE_END = r"(?<=\n|[.,;:!?] )"
-SEVERAL_LINES = r"(?s)(?:\n|[.,;:!?] ).*?[^\x20\x09-\x0D]"
+LINE_ENDS = ("\n", ". ", ", ", "! ", "? ", "; ", ": ", "s ", "e ", "n ")
+#: A chunk ends after one line in so many.
+LINES_PER_CHUNK = 3
 #: Shorter chunks are common phrases, not passages.
 MIN_CHARS = 40
 #: A document left with a smaller share of its text is a copy in crumbs.
 MIN_LEFT = 0.3
 
-_ESCAPE, _CUT = "\x01", "\x01b"
+#: Signs put between lines and between chunks, and the one that stands for them in texts that have them.
+_LINE, _CHUNK, _ESCAPE = "\x01", "\x03", "\x02"
+_SPELLED = ((_ESCAPE, _ESCAPE + "b"), (_LINE, _ESCAPE + "a"), (_CHUNK, _ESCAPE + "c"))
 
 
-def _chunks(text: Column) -> Column:
-    """The text's chunks in order; joined, they give the text."""
-    lines = F.split(F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "a")), LINE_END)
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    before = F.concat(F.array(F.lit(0).cast("long")), hashes)
+def _replace(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a column that is worked out once per row, however often it is used.
+
+    A generator of one element keeps the optimizer from copying the expression into its uses.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _with_chunks(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with ``__chunks``: the text's chunks in order, with a sign between lines."""
+    lines = F.split(_replace(text, *_SPELLED, *((end, end + _LINE) for end in LINE_ENDS)), _LINE)
+    hashed = _column(_column(docs, "__lines", lines), "__hashes", F.transform("__lines", lambda line: F.xxhash64(line)))
+    before = F.concat(F.array(F.lit(0).cast("long")), "__hashes")
     # The list of predecessors is one longer; its last pair has no line.
-    ends = F.zip_with(before, hashes, lambda a, b: F.xxhash64(a, b) % 2 == 0)
-    marked = F.zip_with(lines, ends, lambda line, end: F.concat(F.coalesce(line, F.lit("")), F.when(end, F.lit(_CUT)).otherwise("")))
-    parts = F.split(F.array_join(marked, ""), _CUT)
-    return F.transform(parts, lambda part: F.replace(part, F.lit(_ESCAPE + "a"), F.lit(_ESCAPE)))
+    signs = F.zip_with(before, "__hashes", lambda a, b: F.when(F.xxhash64(a, b) % LINES_PER_CHUNK == 0, _CHUNK).otherwise(_LINE))
+    joined = F.array_join(F.zip_with("__lines", signs, lambda line, sign: F.concat(line, sign)), "")
+    return _column(hashed, "__chunks", F.split(joined, _CHUNK)).drop("__lines", "__hashes")
+
+
+def _plain(chunk: Column) -> Column:
+    text = _replace(chunk, (_LINE, ""))
+    return F.when(F.contains(text, F.lit(_ESCAPE)), _replace(text, *((new, old) for old, new in _SPELLED[::-1]))).otherwise(text)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_chunks(F.col("text"))).alias("place", "chunk")).where(
-        (F.length("chunk") >= MIN_CHARS) & F.col("chunk").rlike(SEVERAL_LINES))
+def _join_text(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """``docs`` with what ``places`` (__id, __hash, ...) has for their id and text."""
+    hashed = docs.withColumn("__text", F.xxhash64("text"))
+    return hashed.join(places, hashed["doc_id"].eqNullSafe(places["__id"]) & (hashed["__text"] == places["__hash"]), how)
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places (doc_id, text_hash, place) of chunks that occurred before, with their length."""
-    chunks = _keyed(docs)
-    where = F.struct("doc_id", "text_hash", "place")
-    counted = chunks.select(F.xxhash64("chunk").alias("hash"), where.alias("at")).groupBy("hash").agg(
-        F.count("*").alias("times"), F.min("at").alias("first")).where("times > 1").select("hash", "first")
-    shared = materialize(chunks.withColumn("hash", F.xxhash64("chunk")).join(counted, "hash"), "repeated-chunks")
-    firsts = shared.where(where.eqNullSafe(F.col("first"))).select("hash", F.col("chunk").alias("original")).distinct()
-    later = shared.where(~where.eqNullSafe(F.col("first")))
-    return later.join(firsts, "hash").where("chunk = original").select(
-        "doc_id", "text_hash", "place", F.length("chunk").alias("chars"))
+    """Places (__id, __hash, place) of chunks that occurred before, with their length ``chars``."""
+    at = F.struct("__id", "__hash", "place")
+    keyed = docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__hash"), "text")
+    rows = _with_chunks(keyed, F.col("text")).select("__id", "__hash", F.posexplode("__chunks").alias("place", "chunk"))
+    first_sign = F.instr("chunk", _LINE)  # one at the very end closes the text's last line
+    passages = rows.where((first_sign > 0) & (first_sign < F.length("chunk")) & (F.length("chunk") >= MIN_CHARS))
+    hashes = materialize(passages.select("__id", "__hash", "place", F.xxhash64("chunk").alias("hash")), "chunk-hashes")
+    counted = hashes.groupBy("hash").agg(F.count("*").alias("times"), F.min(at).alias("first")).where("times > 1").drop("times")
+    # Texts are fetched for repeated hashes only, to compare them with the first occurrence.
+    wanted = hashes.join(counted, "hash").groupBy("__id", "__hash").agg(F.collect_set(F.struct("place", "hash", "first")).alias("wanted"))
+    found = _with_chunks(_join_text(docs.select("doc_id", "text"), wanted, "inner"), F.col("text"))
+    texts = F.transform("wanted", lambda w: F.struct(w["place"].alias("place"), w["hash"].alias("hash"), w["first"].alias("first"),
+                                                     F.get(F.col("__chunks"), w["place"]).alias("chunk")))
+    shared = materialize(found.select("__id", "__hash", F.inline(texts)), "repeated-chunks")
+    originals = shared.where(at.eqNullSafe(F.col("first"))).select("hash", F.col("chunk").alias("original")).distinct()
+    later = shared.where(~at.eqNullSafe(F.col("first"))).join(originals, "hash").where("chunk = original")
+    return later.select("__id", "__hash", "place", F.length(_plain(F.col("chunk"))).alias("chars")).distinct()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``."""
     added = ["removed_chunks", "removed_chars"]
     kept = [c for c in docs.columns if c not in added]
-    repeats = repeated_chunks(docs).distinct().groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
+    repeats = repeated_chunks(docs).groupBy("__id", "__hash").agg(
         F.collect_list("place").alias("__places"), F.sum("chars").alias("removed_chars"))
-    hashed = docs.select(*kept, F.xxhash64("text").alias("__text"))
-    same = hashed["doc_id"].eqNullSafe(repeats["__id"]) & (hashed["__text"] == repeats["__hash"])
-    joined = hashed.join(repeats, same, "left")
-    # A generator keeps the chunks a column of their own, so that they are cut once and not for each place.
-    cut = joined.select("*", F.explode(F.array(F.when(F.col("__places").isNotNull(), _chunks(F.col("text"))))).alias("__chunks"))
+    joined = _join_text(docs.select(*kept), repeats, "left")
+    repetitive = F.col("__places").isNotNull()
+    cut = _with_chunks(joined, F.when(repetitive, F.col("text")))
     left = F.array_except(F.sequence(F.lit(0), F.size("__chunks") - 1), F.col("__places"))
-    text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda place: F.get(F.col("__chunks"), place)), ""))
+    text = F.when(repetitive, _plain(F.array_join(F.transform(left, lambda place: F.get(F.col("__chunks"), place)), ""))).otherwise(F.col("text"))
     return cut.select(*(text.alias(c) if c == "text" else F.col(c) for c in kept),
                       F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("removed_chunks"),
                       F.coalesce("removed_chars", F.lit(0)).cast("long").alias("removed_chars"))
