@@ -28,6 +28,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from .words import split_words
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Words whose scores every task holds.
-FREQUENT = 200_000
+FREQUENT = 100_000
 LANGUAGE_CLASSES = 64
 #: Distinct words a task counts before it passes them on.
 _FLUSH = 500_000
@@ -120,6 +121,8 @@ class Lattice:
     def __init__(self, pieces: dict[str, float], single_bytes: list[float], end: float):
         self.pieces, self.single_bytes, self.end = pieces, single_bytes, end
         self.longest = max(map(len, pieces), default=1)
+        self.complete: set[str] = set()
+        self.last, self.reached = "", [0.0]
 
     @classmethod
     def fitted(cls, tokenizer, counts: dict[int, int], words: int) -> Lattice:
@@ -130,19 +133,25 @@ class Lattice:
         plain = {tokenizer.id_to_piece(k): math.log(n) - total for k, n in counts.items() if k not in unusable}
         return cls(plain, [math.log(counts.get(k, 0) + 0.5) - total for k in spelled], math.log(words + 0.5) - total)
 
+    def _spell(self, char: str) -> None:
+        """Any character can be written in bytes, besides being a piece."""
+        spelled = sum(self.single_bytes[b] for b in char.encode())
+        self.pieces[char] = float(np.logaddexp(spelled, self.pieces.get(char, -math.inf)))
+        self.complete.add(char)
+
     def log_probability(self, word: str) -> float:
-        text = _SPACE + word
-        reached = [0.0]
-        for end in range(1, len(text) + 1):
-            paths = []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.pieces.get(text[start:end])
-                if piece is not None:
-                    paths.append(reached[start] + piece)
-            # Any character can also be spelled out in bytes.
-            paths.append(reached[-1] + sum(self.single_bytes[b] for b in text[end - 1].encode()))
+        text, pieces, longest, exp = _SPACE + word, self.pieces, self.longest, math.exp
+        for char in set(text) - self.complete:
+            self._spell(char)
+        # Words come sorted, and what leads up to a shared beginning stays the same.
+        shared = len(commonprefix((text, self.last)))
+        reached = self.reached[:shared + 1]
+        for end in range(shared + 1, len(text) + 1):
+            paths = [reached[start] + pieces[piece] for start in range(max(0, end - longest), end)
+                     if (piece := text[start:end]) in pieces]
             best = max(paths)
-            reached.append(best + math.log(sum(math.exp(path - best) for path in paths)) if len(paths) > 1 else best)
+            reached.append(best + math.log(sum([exp(path - best) for path in paths])) if len(paths) > 1 else best)
+        self.last, self.reached = text, reached
         return reached[-1] + self.end
 
 
@@ -155,7 +164,7 @@ def _with_lattice(words: DataFrame, lattices) -> DataFrame:
             scores = pa.array([lattices.value[group].log_probability(word.decode()) for group, word in pairs], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=names)
 
-    return words.mapInArrow(run, words.withColumn("lattice", F.lit(0.0)).schema)
+    return words.sortWithinPartitions("class", "word").mapInArrow(run, words.withColumn("lattice", F.lit(0.0)).schema)
 
 
 def score_words(words: DataFrame, model: bytes) -> tuple[DataFrame, int]:
