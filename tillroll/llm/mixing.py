@@ -112,4 +112,4 @@ def document_mix(spark: SparkSession, base: str) -> DataFrame:
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["words"])
     return fair_queue(docs, cycling_weights(docs)).select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", F.get("copies", F.lit(0))["finish"].alias("finish"),
-    ).orderBy(F.col("finish").asc_nulls_last())
+    ).orderBy(F.col("finish").asc_nulls_last(), "doc_id")
