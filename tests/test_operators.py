@@ -14,7 +14,7 @@ def test_count_strictly_less_with_ties_nulls_and_many_bands(spark):
     rng = random.Random(3)
     values = [rng.choice([None, 1.0, 2.5, 2.5, 7.0]) if i % 7 == 0 else float(rng.randint(0, 40)) for i in range(500)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = {r.x: (r.below, r.n_all) for r in count_strictly_less(df, "x", "below", buckets=8, single_pass_limit=0).collect()}
+    got = {r.x: (r.below, r.n_all) for r in count_strictly_less(df, "x", "below", bands=8).collect()}
     present = [v for v in values if v is not None]
     assert set(got) == set(present)
     for v, (below, n_all) in got.items():
@@ -120,7 +120,7 @@ def test_connected_components_on_a_long_chain(spark):
     device_ids = sorted({d for d, _ in edges} | {"lonely1", "lonely2"})
     e = spark.createDataFrame(edges, "device_id string, shopper_id long")
     d = spark.createDataFrame([(x,) for x in device_ids], "device_id string")
-    got = {r.device_id: r.person_id for r in connected_components(d, e, max_rounds=40).collect()}
+    got = {r.device_id: r.person_id for r in connected_components(d, e).collect()}
     assert got == _union_find_components(device_ids, edges)
 
 

@@ -13,7 +13,16 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parsed(col="props") -> Column:
-    return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
+    """The text as a VARIANT; null when it is not one JSON value and nothing else.
+
+    The parser ignores what follows a value. So the text is read as the only
+    element of an array and as the only field of an object: whatever follows a
+    value breaks at least one of them.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull(), F.try_variant_get(field, "$.v", "variant"))
 
 
 def is_object(variant: Column) -> Column:

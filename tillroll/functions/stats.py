@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,50 +20,24 @@ def normal_sf2(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def reg_inc_beta(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+#: Nodes and weights of Gauss-Legendre integration on [-1, 1].
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
 def student_t_sf2(t: float, df: float) -> float:
-    """Two-sided tail probability P(|T| >= |t|) of Student's t with ``df`` degrees."""
-    return reg_inc_beta(df / 2.0, 0.5, df / (df + t * t))
+    """Two-sided tail probability P(|T| >= |t|) of Student's t with ``df`` >= 1 degrees.
+
+    With t = sqrt(df) tan(angle) the density is a power of the cosine. It is
+    integrated from the statistic's angle to where it has fallen by e^-45.
+    """
+    power = df - 1.0
+    start = math.atan(abs(t) / math.sqrt(df))
+    top = math.log(math.cos(start))
+    stop = math.acos(math.exp(top - 45.0 / power)) if power > 0 else math.pi / 2
+    angles = start + (stop - start) * (_NODES + 1) / 2
+    relative = np.exp(power * (np.log(np.cos(angles)) - top))
+    whole = 0.5 * math.log(math.pi) + math.lgamma(df / 2) - math.lgamma((df + 1) / 2) - math.log(2)
+    return min(1.0, float((stop - start) / 2 * (_WEIGHTS @ relative)) * math.exp(power * top - whole))
 
 
 def chi2_1df_sf(x: float) -> float:

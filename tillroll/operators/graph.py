@@ -20,20 +20,19 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(devices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(devices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every device with its component.
 
     ``devices``: device_id (all devices, with or without accounts);
     ``edges``: distinct (device_id, shopper_id) pairs.
     Returns device_id, person_id (smallest account id in the component, null
     when it has none) and component (a string key, unique per component).
-    Raises when labels still change after ``max_rounds`` rounds rather than
-    return components that are not final.
+    Labels only ever fall, so the rounds end; they stop when nothing changes.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)  # makes sure the reliable checkpoint folder is configured
     labels = edges.groupBy("device_id").agg(F.min("shopper_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         account = edges.join(labels, "device_id").groupBy("shopper_id").agg(F.min("label").alias("label"))
         of_label = account.select(F.col("shopper_id").alias("label"), F.col("label").alias("__jump"))
         jumped = account.join(of_label, "label", "left").select(
@@ -44,8 +43,6 @@ def connected_components(devices: DataFrame, edges: DataFrame, max_rounds: int =
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
     out = devices.join(labels, "device_id", "left")
     component = F.when(F.col("label").isNotNull(), F.concat(F.lit("p:"), F.col("label").cast("string"))) \
                  .otherwise(F.concat(F.lit("d:"), F.col("device_id")))

@@ -90,36 +90,22 @@ def medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
     return got.withColumn(out, mid).drop("__m1", "__m2")
 
 
-SINGLE_PASS_DISTINCT = 1_000_000
-
-
-def count_strictly_less(df: DataFrame, value: str, out: str, total: str = "n_all", buckets: int = 256,
-                        single_pass_limit: int = SINGLE_PASS_DISTINCT) -> DataFrame:
+def count_strictly_less(df: DataFrame, value: str, out: str, total: str = "n_all", bands: int = RANK_BANDS) -> DataFrame:
     """For every distinct value: rows with a strictly smaller value, and all rows.
 
-    When there are at most ``single_pass_limit`` distinct values (counted
-    first) they are ranked in one ordered pass. Beyond that it is a parallel
-    prefix sum: distinct values are cut into ``buckets`` equal value ranges
-    between the minimum and maximum, each range's count is
-    prefixed over the (few) ranges, and the running count inside a range is a
-    window partitioned by range. No pass orders all distinct values in one
-    task, and the result is exact whatever the cut points are (the band is a
-    monotone function of the value).
+    A parallel prefix sum: distinct values are cut into ``bands`` at
+    approximate quantiles, so outliers don't crowd one band; each band's count
+    is summed over the bands below it, and inside a band values are ordered in
+    a window of their own. The result is exact whatever the cut points are.
     """
     non_null = df.where(F.col(value).isNotNull())
     counts = non_null.groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
-    if counts.count() <= single_pass_limit:
-        # Few distinct values (checked): one ordered pass over them is cheaper than banding.
-        below = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.select(value, F.coalesce(F.sum("__c").over(below), F.lit(0)).alias(out))
-        return with_total(ranked, non_null.agg(F.count(F.lit(1)).alias(total)))
-    span = counts.agg(F.min(F.col(value).cast("double")).alias("__lo"), F.max(F.col(value).cast("double")).alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
-    band = F.when(width > 0, F.least(F.floor((F.col(value).cast("double") - F.col("__lo")) / width),
-                                     F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    banded = with_total(counts, span).withColumn("__b", band).drop("__lo", "__hi")
+    fractions = [i / bands for i in range(1, bands)]
+    cuts = counts.agg(F.percentile_approx(value, fractions, CUT_ACCURACY).alias("__cuts"))
+    band = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(value))).cast("int")
+    banded = with_total(counts, cuts).withColumn("__b", band).drop("__cuts")
     per_band = banded.groupBy("__b").agg(F.sum("__c").alias("__bc"))
-    # One row per band (at most ``buckets``): the ordered pass is over bands only.
+    # One row per band: the ordered pass is over bands only.
     offsets = per_band.select("__b", F.coalesce(F.sum("__bc").over(
         Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
     inside = Window.partitionBy("__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,17 +10,17 @@
 * The stratified sample keeps an event when a seeded hash of its event_id
   falls under its type's rate: reproducible, and copies never split.
 * Similar products use MinHash signatures with banded LSH to find candidate
-  pairs, then exact Jaccard on the candidates; market-basket pairs use
-  FP-growth, which never enumerates all pairs of a basket.
+  pairs, then exact Jaccard on the candidates; market-basket pairs are
+  counted within baskets once rare products are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.calendar import month_start, week_monday
+from ..operators.scalars import with_total
 from ..sources import ShopTables
 from . import clickstream as K
 from . import purchases as P
@@ -120,29 +120,25 @@ def similar_products_from(buyers: DataFrame, min_buyers: int = 5, bands: int = 4
 
 
 def market_basket_pairs_from(facts: DataFrame, lines_clean: DataFrame, min_count: int = 10) -> DataFrame:
+    """Counts pairs within baskets, after dropping products too rare to be in any wanted pair.
+
+    A basket of n products has n (n - 1) / 2 pairs; they are summed map-side before the shuffle.
+    """
     done = facts.where("is_completed").select("purchase_id")
     baskets = (lines_clean.where(F.col("quantity") > 0).select("purchase_id", "product_id")
-               .join(done, "purchase_id").groupBy("purchase_id")
-               .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return baskets.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, n_ab bigint, support double, conf_ab double, conf_ba double, "
-                "lift double")
-    # FP-growth keeps itemsets with count >= ceil(minSupport * N); (min_count - 0.5) / N gives exactly min_count.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("n_ab"))
-    j = (pairs.join(singles.withColumnRenamed("item", "product_a").withColumnRenamed("n", "n_a"), "product_a")
-         .join(singles.withColumnRenamed("item", "product_b").withColumnRenamed("n", "n_b"), "product_b"))
-    n = F.lit(float(n_baskets))
-    return j.select("product_a", "product_b", F.col("n_ab").cast("bigint").alias("n_ab"),
-                    (F.col("n_ab") / n).alias("support"), (F.col("n_ab") / F.col("n_a")).alias("conf_ab"),
-                    (F.col("n_ab") / F.col("n_b")).alias("conf_ba"),
-                    (F.col("n_ab") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+               .join(done, "purchase_id").distinct())
+    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_count)
+    frequent = baskets.join(singles, "product_id")
+    a = frequent.select("purchase_id", F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
+    b = frequent.select("purchase_id", F.col("product_id").alias("product_b"), F.col("n_item").alias("n_b"))
+    pairs = (a.join(b, "purchase_id").where("product_a < product_b").groupBy("product_a", "product_b", "n_a", "n_b")
+             .agg(F.count(F.lit(1)).alias("n_ab")).where(F.col("n_ab") >= min_count))
+    n = F.col("n_baskets").cast("double")
+    total = baskets.agg(F.count_distinct("purchase_id").alias("n_baskets"))
+    return with_total(pairs, total).select(
+        "product_a", "product_b", F.col("n_ab").cast("bigint").alias("n_ab"),
+        (F.col("n_ab") / n).alias("support"), (F.col("n_ab") / F.col("n_a")).alias("conf_ab"),
+        (F.col("n_ab") / F.col("n_b")).alias("conf_ba"), (F.col("n_ab") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"))
 
 
 # ---------------------------------------------------------------- jobs over a table folder

@@ -24,6 +24,7 @@ from ..operators.graph import connected_components
 from ..operators.latest import latest_by
 from ..operators.scalars import with_total
 from ..operators.scans import CHUNK_SECONDS, last_marker_before, sessionize, time_chunk
+from ..session import scratch_path
 from ..sources import ShopTables
 from . import catalog as C
 from . import purchases as P
@@ -42,10 +43,13 @@ def validity(event_type="event_type", event_ts="event_ts", received_ts="received
     return is_known_event_type(event_type) & (F.col(event_ts) <= F.col(received_ts))
 
 
-def distinct_events(raw: DataFrame) -> DataFrame:
-    """One row per event_id with an ``is_valid`` flag; a valid copy is preferred."""
+def distinct_events(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+    """One row per event_id with ``columns`` and an ``is_valid`` flag; a valid copy is preferred.
+
+    Only ``columns`` travel to the events' other copies, so jobs name those that they use.
+    """
     flagged = raw.withColumn("is_valid", validity())
-    return latest_by(flagged, ["event_id"], ["is_valid"], RAW_COLUMNS + ["is_valid"])
+    return latest_by(flagged, ["event_id"], ["is_valid"], [*columns, "is_valid"])
 
 
 def clean_from_distinct(events: DataFrame) -> DataFrame:
@@ -311,7 +315,7 @@ def active_users_from(clean: DataFrame) -> DataFrame:
     dau = _coverage(active, "shopper_id", 1, "__a", "__b", "dau")
     wau = _coverage(active, "shopper_id", 7, "__a", "__b", "wau")
     mau = _coverage(active, "shopper_id", 28, "__a", "__b", "mau")
-    days = clean.agg(F.min("event_date").alias("__a"), F.max("event_date").alias("__b"))
+    days = active.agg(F.min("day").alias("__a"), F.max("day").alias("__b"))
     cal = explode_days(days, "__a", "__b", "event_date").select("event_date")
     out = (cal.join(dau.withColumnRenamed("day", "event_date"), "event_date", "left")
            .join(wau.withColumnRenamed("day", "event_date"), "event_date", "left")
@@ -348,33 +352,39 @@ def clean_events(t: ShopTables) -> DataFrame:
 
 
 def ingest_web_events(spark: SparkSession, base: str) -> DataFrame:
-    """Validated, de-duplicated clickstream: one row per valid event_id."""
-    return clean_events(ShopTables(spark, base))
+    """Write the validated, de-duplicated clickstream, one row per valid event_id, and return the table."""
+    path = scratch_path(spark, "clean-events")
+    write_clean_events(clean_events(ShopTables(spark, base)), path)
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
 def quarantine_web_events(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct event failing a check, with the reasons."""
-    return quarantine_from(ShopTables(spark, base).web_events)
+    """Write every distinct event failing a check, with the reasons, and return the table."""
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(quarantine_from(ShopTables(spark, base).web_events), path)
+    return spark.read.parquet(path)
 
 
 def event_props_extract(spark: SparkSession, base: str) -> DataFrame:
     """Typed columns from the JSON properties of events."""
-    return props_from(distinct_events(ShopTables(spark, base).web_events))
+    return props_from(distinct_events(ShopTables(spark, base).web_events, ["event_type", "props"]))
 
 
 def url_parameters(spark: SparkSession, base: str) -> DataFrame:
     """Page URL path and tracking parameters per event."""
-    return url_parameters_from(distinct_events(ShopTables(spark, base).web_events))
+    return url_parameters_from(distinct_events(ShopTables(spark, base).web_events, ["page_url"]))
 
 
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     """Daily measure of how late events reach the server."""
-    return late_event_report_from(distinct_events(ShopTables(spark, base).web_events))
+    return late_event_report_from(distinct_events(ShopTables(spark, base).web_events, ["event_ts", "received_ts"]))
 
 
 def sessionize_events(spark: SparkSession, base: str) -> DataFrame:
-    """Device sessions of clean events (a session ends after 30 idle minutes)."""
-    return sessionize_events_from(clean_events(ShopTables(spark, base)))
+    """Write the clean events with their device sessions (30 idle minutes end one) and return the table."""
+    path = scratch_path(spark, "sessionized-events")
+    write_sessionized(sessionize_events_from(clean_events(ShopTables(spark, base))), path)
+    return spark.read.parquet(path)
 
 
 def session_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -445,6 +455,11 @@ def write_clean_events(clean: DataFrame, path: str) -> None:
      .partitionBy("event_date").parquet(path))
 
 
+def write_sessionized(sessions: DataFrame, path: str) -> None:
+    """Replace the sessionized table; late events can move the sessions of any day."""
+    sessions.write.mode("overwrite").parquet(path)
+
+
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
     quarantine.write.mode("overwrite").parquet(path)
 

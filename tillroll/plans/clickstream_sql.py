@@ -249,7 +249,7 @@ FROM f LEFT JOIN ns USING (device_id) LEFT JOIN ids USING (device_id)
 ACTIVE_USERS_SQL = f"""
 WITH c AS ({CLEAN_EVENTS_SQL}),
 a AS (SELECT DISTINCT shopper_id, event_date FROM c WHERE shopper_id IS NOT NULL),
-sp AS (SELECT min(event_date) AS d0, max(event_date) AS d1 FROM c),
+sp AS (SELECT min(event_date) AS d0, max(event_date) AS d1 FROM a),
 cal AS (SELECT CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS d FROM sp),
 g AS (
   SELECT cal.d AS event_date, count(DISTINCT a.shopper_id) FILTER (WHERE a.event_date = cal.d) AS dau,

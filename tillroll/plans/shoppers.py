@@ -136,7 +136,7 @@ def validation_from(shoppers: DataFrame) -> DataFrame:
     checks = [
         ("missing_email", F.col("email").isNull() | (strip_ws("email") == "")),
         ("duplicate_email", F.col("__dup").isNotNull()),
-        ("bad_country", F.col("country_code").isNull() | ~F.col("country_code").rlike("^[A-Z]{2}$")),
+        ("bad_country", F.col("country_code").isNull() | ~F.col("country_code").rlike(r"^[A-Z]{2}\z")),
         ("bad_birth_year", F.col("birth_year").isNotNull() & ~F.col("birth_year").between(1905, 2012)),
         ("signup_after_update", F.coalesce(F.col("signup_ts") > F.col("updated_at"), F.lit(False))),
     ]
