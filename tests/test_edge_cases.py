@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -68,6 +69,19 @@ def test_session_features_end_before_the_purchase(spark):
     assert len(scored) == 40 and len({round(r["conversion_prob"], 9) for r in scored}) == 1
 
 
+def test_session_model_ranks_held_out_sessions(spark):
+    # Made-up sessions: carts lead to a purchase four times in five, searches one time in five.
+    draw, ts, rows = random.Random(8), dt.datetime(2025, 1, 1), []
+    for k in range(600):
+        cart = draw.random() < 0.5
+        kinds = ["page_view", "add_to_cart" if cart else "search", "product_view"]
+        kinds += ["purchase"] if draw.random() < (0.8 if cart else 0.2) else []
+        rows += [(f"s{k}", n, kind, 1, None, ts) for n, kind in enumerate(kinds, 1)]
+    table = spark.createDataFrame(rows, "session_id string, event_seq int, event_type string, shopper_id long, referrer string, event_ts timestamp")
+    held = models.session_conversion_from(table).where("NOT is_training")
+    assert 0.7 < models.roc_auc(held, "conversion_prob", "converted") < 0.9
+
+
 def test_written_clean_events_are_the_same_after_a_rerun(spark, data_root, tmp_path):
     clean = clickstream.clean_events(clickstream.ShopTables(spark, os.path.join(data_root, "sf0.001")))
     counts = []
