@@ -168,6 +168,22 @@ def test_repeated_passages_go_once_and_the_rest_stays(spark):
     assert sum(r["removed_chars"] > 0 for r in later) >= 0.8 * len(later)
 
 
+def test_repeated_paragraphs_go_from_first_word_to_last(spark):
+    shared = [invented(2000 + k, 70) for k in range(20)]
+    own = {(k, copy): [invented(30 * k + copy, 40), invented(30 * k + copy + 9000, 40)] for k in range(20) for copy in range(3)}
+    rows = [(10 * k + copy, "\n".join([first, shared[k], last][copy % 2:]), "s") for (k, copy), (first, last) in own.items()]
+    found = {r["doc_id"]: r["text"] for r in lines.without_repeats(docs(spark, rows)).collect()}
+    assert all(found[i] == text for i, text, _ in rows if i % 10 == 0)
+    left = sum(len(found[10 * k + copy]) - len("\n".join(parts[copy % 2:])) for (k, copy), parts in own.items() if copy)
+    assert 0 <= left <= 0.2 * 2 * sum(map(len, shared))
+
+
+def test_chunks_join_to_the_same_text(spark):
+    odd = ["", "\n", "\n\n a\n", " ", "one, two. \n three", "s  e\n ", "é, ü. \x01\n\n\nß", "\r\n a, \n"]
+    chunks = lines._with_chunks(docs(spark, [(k, text, "s") for k, text in enumerate(odd)]), F.col("text"))
+    assert chunks.where(~lines._plain(F.col("__chunks")).eqNullSafe(F.col("text"))).count() == 0
+
+
 # --- decontamination ---
 
 def brute_distance(item: str, text: str) -> int:

@@ -2,12 +2,14 @@
 
 Texts are cut into short lines: at line breaks and punctuation, and long
 stretches are wrapped after words with common last letters, so that a passage
-written as one line has places to cut, too. A rolling hash over the hashes of two neighbouring lines decides where a chunk
-of lines ends. The cuts depend on the words around them alone, so a passage
-falls into the same chunks wherever it stands. Chunks of several lines that
-occur more than once, in one document or in many, are removed except for their
-first occurrence, the smallest document and place, after their bytes have been
-compared.
+written as one line has places to cut, too. A rolling hash covers each line and
+the one before it; a chunk of lines ends where that hash is the lowest around,
+and at every line break of the text. The cuts depend on the words around them
+alone, so a passage falls into the same chunks wherever it stands, and a
+repeated paragraph is found from its first word to its last. Chunks of several
+lines that occur more than once, in one document or in many, are removed except
+for their first occurrence, the smallest document and place, after their bytes
+have been compared.
 
 All steps are column expressions. Only hashes are counted over the corpus; the
 texts of repeated chunks alone are compared. A chunk that stands in a third of
@@ -24,24 +26,17 @@ from pyspark.sql import functions as F
 
 from .storage import materialize
 
-#: Ends of lines. The end belongs to the line, so that lines joined again give the text.
-LINE_ENDS = ("\n", ". ", ", ", "! ", "? ", "; ", ": ", "s ", "e ", "n ")
-#: A chunk ends after one line in so many.
-LINES_PER_CHUNK = 3
+#: A line ends at a blank after one of these signs or letters.
+LINE_END = r" (?<=[\n.,!?;:se] )"
+#: A chunk's last line has the lowest rolling hash among so many lines on either side.
+REACH = 2
 #: Shorter chunks are common phrases, not passages.
 MIN_CHARS = 40
 #: A document left with a smaller share of its text is a copy in crumbs.
 MIN_LEFT = 0.3
 
-#: Signs put between lines and between chunks, and the one that stands for them in texts that have them.
-_LINE, _CHUNK, _ESCAPE = "\x01", "\x03", "\x02"
-_SPELLED = ((_ESCAPE, _ESCAPE + "b"), (_LINE, _ESCAPE + "a"), (_CHUNK, _ESCAPE + "c"))
-
-
-def _replace(text: Column, *pairs: tuple[str, str]) -> Column:
-    for old, new in pairs:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+#: Hash of lines that end a paragraph: lower than all others, so that chunks end there.
+_LOWEST = -(1 << 63)
 
 
 def _column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -53,19 +48,37 @@ def _column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _with_chunks(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with ``__chunks``: the text's chunks in order, with a sign between lines."""
-    lines = F.split(_replace(text, *_SPELLED, *((end, end + _LINE) for end in LINE_ENDS)), _LINE)
-    hashed = _column(_column(docs, "__lines", lines), "__hashes", F.transform("__lines", lambda line: F.xxhash64(line)))
-    before = F.concat(F.array(F.lit(0).cast("long")), "__hashes")
-    # The list of predecessors is one longer; its last pair has no line.
-    signs = F.zip_with(before, "__hashes", lambda a, b: F.when(F.xxhash64(a, b) % LINES_PER_CHUNK == 0, _CHUNK).otherwise(_LINE))
-    joined = F.array_join(F.zip_with("__lines", signs, lambda line, sign: F.concat(line, sign)), "")
-    return _column(hashed, "__chunks", F.split(joined, _CHUNK)).drop("__lines", "__hashes")
+    """``docs`` with ``__chunks``: ``text`` and number of ``lines`` of the text's chunks in order.
+
+    Every line break gets a blank after it, so that lines are always joined by one; ``_plain`` takes it out again.
+    """
+    spaced = F.replace(F.concat(text, F.lit("\n")), F.lit("\n"), F.lit("\n "))
+    rows = _column(docs, "__lines", F.split(spaced, LINE_END))
+    rows = _column(rows, "__hashes", F.transform("__lines", lambda line: F.when(
+        line.endswith("\n") | (line == ""), _LOWEST).otherwise(F.xxhash64(line))))
+
+    def near(column: str, place: Column) -> Column:
+        return F.coalesce(F.get(F.col(column), place), F.lit(_LOWEST))
+
+    rolling = F.transform("__hashes", lambda own, k: F.when(own == _LOWEST, own).otherwise(F.xxhash64(near("__hashes", k - 1), own)))
+    rows = _column(rows, "__rolling", rolling)
+    # Half of the lines are out for their own hash; only the others look around.
+    around = [shift for shift in range(-REACH, REACH + 1) if shift]
+    ends = F.filter(F.transform("__rolling", lambda own, k: F.when(
+        (own == _LOWEST) | (own < 0) & (own < F.least(*(near("__rolling", k + shift) for shift in around))), k)), lambda k: k.isNotNull())
+    rows = _column(rows, "__ends", ends)
+
+    def chunk(end: Column, k: Column) -> Column:
+        size = end - F.coalesce(F.get("__ends", k - 1), F.lit(-1))
+        return F.struct(F.array_join(F.slice("__lines", end - size + 2, size), " ").alias("text"), size.alias("lines"))
+
+    return _column(rows, "__chunks", F.transform("__ends", chunk)).drop("__lines", "__hashes", "__rolling", "__ends")
 
 
-def _plain(chunk: Column) -> Column:
-    text = _replace(chunk, (_LINE, ""))
-    return F.when(F.contains(text, F.lit(_ESCAPE)), _replace(text, *((new, old) for old, new in _SPELLED[::-1]))).otherwise(text)
+def _plain(chunks: Column) -> Column:
+    """The text that chunks were cut from."""
+    joined = F.replace(F.array_join(chunks["text"], " "), F.lit("\n "), F.lit("\n"))
+    return F.left(joined, F.length(joined) - 1)
 
 
 def _join_text(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
@@ -75,39 +88,40 @@ def _join_text(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places (__id, __hash, place) of chunks that occurred before, with their length ``chars``."""
+    """Places (__id, __hash, place) of chunks that occurred before."""
     at = F.struct("__id", "__hash", "place")
     keyed = docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__hash"), "text")
     rows = _with_chunks(keyed, F.col("text")).select("__id", "__hash", F.posexplode("__chunks").alias("place", "chunk"))
-    first_sign = F.instr("chunk", _LINE)  # one at the very end closes the text's last line
-    passages = rows.where((first_sign > 0) & (first_sign < F.length("chunk")) & (F.length("chunk") >= MIN_CHARS))
+    # A paragraph at the end of a text has no line break after it.
+    passages = rows.where("chunk.lines > 1").select("__id", "__hash", "place", F.rtrim("chunk.text", F.lit("\n")).alias("chunk")).where(
+        F.length("chunk") >= MIN_CHARS)
     hashes = materialize(passages.select("__id", "__hash", "place", F.xxhash64("chunk").alias("hash")), "chunk-hashes")
     counted = hashes.groupBy("hash").agg(F.count("*").alias("times"), F.min(at).alias("first")).where("times > 1").drop("times")
     # Texts are fetched for repeated hashes only, to compare them with the first occurrence.
     wanted = hashes.join(counted, "hash").groupBy("__id", "__hash").agg(F.collect_set(F.struct("place", "hash", "first")).alias("wanted"))
     found = _with_chunks(_join_text(docs.select("doc_id", "text"), wanted, "inner"), F.col("text"))
     texts = F.transform("wanted", lambda w: F.struct(w["place"].alias("place"), w["hash"].alias("hash"), w["first"].alias("first"),
-                                                     F.get(F.col("__chunks"), w["place"]).alias("chunk")))
+                                                     F.rtrim(F.get(F.col("__chunks"), w["place"])["text"], F.lit("\n")).alias("chunk")))
     shared = materialize(found.select("__id", "__hash", F.inline(texts)), "repeated-chunks")
     originals = shared.where(at.eqNullSafe(F.col("first"))).select("hash", F.col("chunk").alias("original")).distinct()
     later = shared.where(~at.eqNullSafe(F.col("first"))).join(originals, "hash").where("chunk = original")
-    return later.select("__id", "__hash", "place", F.length(_plain(F.col("chunk"))).alias("chars")).distinct()
+    return later.select("__id", "__hash", "place").distinct()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``."""
     added = ["removed_chunks", "removed_chars"]
     kept = [c for c in docs.columns if c not in added]
-    repeats = repeated_chunks(docs).groupBy("__id", "__hash").agg(
-        F.collect_list("place").alias("__places"), F.sum("chars").alias("removed_chars"))
+    repeats = repeated_chunks(docs).groupBy("__id", "__hash").agg(F.collect_list("place").alias("__places"))
     joined = _join_text(docs.select(*kept), repeats, "left")
     repetitive = F.col("__places").isNotNull()
     cut = _with_chunks(joined, F.when(repetitive, F.col("text")))
     left = F.array_except(F.sequence(F.lit(0), F.size("__chunks") - 1), F.col("__places"))
-    text = F.when(repetitive, _plain(F.array_join(F.transform(left, lambda place: F.get(F.col("__chunks"), place)), ""))).otherwise(F.col("text"))
-    return cut.select(*(text.alias(c) if c == "text" else F.col(c) for c in kept),
+    rest = _plain(F.transform(left, lambda place: F.get(F.col("__chunks"), place)))
+    cut = _column(cut, "__rest", F.when(repetitive, rest).otherwise(F.col("text")))
+    return cut.select(*(F.col("__rest").alias(c) if c == "text" else F.col(c) for c in kept),
                       F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("removed_chunks"),
-                      F.coalesce("removed_chars", F.lit(0)).cast("long").alias("removed_chars"))
+                      F.coalesce(F.length("text") - F.length("__rest"), F.lit(0)).cast("long").alias("removed_chars"))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
