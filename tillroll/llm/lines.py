@@ -11,9 +11,11 @@ lines that occur more than once, in one document or in many, are removed except
 for their first occurrence, the smallest document and place, after their bytes
 have been compared.
 
-All steps are column expressions. Only hashes are counted over the corpus; the
-texts of repeated chunks alone are compared. A chunk that stands in a third of
-all documents is one row of partial counts per task.
+All steps are column expressions. Only hashes are counted over the corpus. A
+Bloom filter of fixed size, made of those that repeat, then picks the chunks
+whose texts are compared; in a very large corpus it lets more of them through,
+which costs time and never changes the result. A chunk that stands in a third
+of all documents is one row of partial counts per task.
 
 Null texts stay null. Rows that repeat another's id and text count as the same
 document and keep the same text.
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import materialize
+from .url_filter import block_of, bloom_filter, may_be_in
 
 #: A line ends at a blank after one of these signs or letters.
 LINE_END = r" (?<=[\n.,!?;:se] )"
@@ -87,25 +90,27 @@ def _join_text(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return hashed.join(places, hashed["doc_id"].eqNullSafe(places["__id"]) & (hashed["__text"] == places["__hash"]), how)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places (__id, __hash, place) of chunks that occurred before."""
-    at = F.struct("__id", "__hash", "place")
+def _passages(docs: DataFrame) -> DataFrame:
+    """Chunks that are long enough to be passages, with their place: __id, __hash, place, chunk and its ``hash``."""
     keyed = docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__hash"), "text")
     rows = _with_chunks(keyed, F.col("text")).select("__id", "__hash", F.posexplode("__chunks").alias("place", "chunk"))
     # A paragraph at the end of a text has no line break after it.
-    passages = rows.where("chunk.lines > 1").select("__id", "__hash", "place", F.rtrim("chunk.text", F.lit("\n")).alias("chunk")).where(
-        F.length("chunk") >= MIN_CHARS)
-    hashes = materialize(passages.select("__id", "__hash", "place", F.xxhash64("chunk").alias("hash")), "chunk-hashes")
-    counted = hashes.groupBy("hash").agg(F.count("*").alias("times"), F.min(at).alias("first")).where("times > 1").drop("times")
-    # Texts are fetched for repeated hashes only, to compare them with the first occurrence.
-    wanted = hashes.join(counted, "hash").groupBy("__id", "__hash").agg(F.collect_set(F.struct("place", "hash", "first")).alias("wanted"))
-    found = _with_chunks(_join_text(docs.select("doc_id", "text"), wanted, "inner"), F.col("text"))
-    texts = F.transform("wanted", lambda w: F.struct(w["place"].alias("place"), w["hash"].alias("hash"), w["first"].alias("first"),
-                                                     F.rtrim(F.get(F.col("__chunks"), w["place"])["text"], F.lit("\n")).alias("chunk")))
-    shared = materialize(found.select("__id", "__hash", F.inline(texts)), "repeated-chunks")
-    originals = shared.where(at.eqNullSafe(F.col("first"))).select("hash", F.col("chunk").alias("original")).distinct()
-    later = shared.where(~at.eqNullSafe(F.col("first"))).join(originals, "hash").where("chunk = original")
-    return later.select("__id", "__hash", "place").distinct()
+    plain = rows.where("chunk.lines > 1").select("__id", "__hash", "place", F.rtrim("chunk.text", F.lit("\n")).alias("chunk"))
+    return plain.where(F.length("chunk") >= MIN_CHARS).withColumn("hash", F.xxhash64("chunk"))
+
+
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Places (__id, __hash, place) of chunks that occurred before."""
+    passages = _passages(docs)
+    repeated = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    blocks = F.broadcast(bloom_filter(repeated.select(F.col("hash").alias("url"))))
+    likely = passages.join(blocks, block_of(F.col("hash")) == F.col("block")).where(may_be_in(F.col("hash")))
+    likely = materialize(likely.select("__id", "__hash", "place", "chunk"), "likely-repeats")
+    # Grouping by the text itself compares bytes. A chunk that isn't repeated is its own first occurrence.
+    first = likely.groupBy("chunk").agg(F.min(F.struct("__id", "__hash", "place")).alias("first")).select(
+        F.col("first.__id").alias("id"), F.col("first.__hash").alias("text"), F.col("first.place").alias("at"))
+    same = F.col("__id").eqNullSafe(F.col("id")) & (F.col("__hash") == F.col("text")) & (F.col("place") == F.col("at"))
+    return likely.select("__id", "__hash", "place").join(first, same, "left_anti").distinct()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

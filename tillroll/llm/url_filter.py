@@ -55,7 +55,8 @@ def _rule(host: Column, path: Column, rules: tuple) -> tuple[Column, Column]:
     return name, verdict
 
 
-def _block(url: Column) -> Column:
+def block_of(url: Column) -> Column:
+    """The filter's block for a value."""
     return F.pmod(F.xxhash64(url, F.lit(1)), F.lit(BLOCKS)).cast("int")
 
 
@@ -66,10 +67,15 @@ def _bits(url: Column) -> list[Column]:
             for k in range(4)]
 
 
+def may_be_in(url: Column) -> Column:
+    """Are all bits of a value set in its block, whose numbers are ``bits0`` to ``bits3``?"""
+    return reduce(Column.__and__, (F.col(f"bits{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_bits(url))))
+
+
 def bloom_filter(urls: DataFrame) -> DataFrame:
     """The filter of canonical ``url`` values: at most ``BLOCKS`` rows of a block number and four numbers of bits."""
     url = F.col("url")
-    return urls.where(url.isNotNull()).select(_block(url).alias("block"), *(b.alias(f"bits{k}") for k, b in enumerate(_bits(url)))).groupBy(
+    return urls.where(url.isNotNull()).select(block_of(url).alias("block"), *(b.alias(f"bits{k}") for k, b in enumerate(_bits(url)))).groupBy(
         "block").agg(*(F.bit_or(f"bits{k}").alias(f"bits{k}") for k in range(4)))
 
 
@@ -86,9 +92,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple = RULES) -> Dat
     parsed = pages.select(*kept, host.alias("host"), path.alias("path"), canonical(F.col("url")).alias("__url"))
     name, verdict = _rule(F.col("host"), F.col("path"), rules)
     ruled = parsed.withColumns({"rule": name, "verdict": verdict})
-    tested = ruled.join(F.broadcast(blocks), _block(F.col("__url")) == F.col("__block"), "left")
-    hit = reduce(Column.__and__, (F.col(f"bits{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_bits(F.col("__url")))))
-    possible = F.col("verdict").isNull() & F.col("__url").isNotNull() & F.coalesce(hit, F.lit(False))
+    tested = ruled.join(F.broadcast(blocks), block_of(F.col("__url")) == F.col("__block"), "left")
+    possible = F.col("verdict").isNull() & F.col("__url").isNotNull() & F.coalesce(may_be_in(F.col("__url")), F.lit(False))
     clear = tested.where(~possible).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
     exact = tested.where(possible).join(blocked.select(F.col("url").alias("__listed")), F.col("__url") == F.col("__listed"), "left")
     exact = exact.withColumn("verdict", F.when(F.col("__listed").isNotNull(), "block").otherwise("allow"))
