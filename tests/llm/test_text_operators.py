@@ -178,6 +178,14 @@ def test_repeated_paragraphs_go_from_first_word_to_last(spark):
     assert 0 <= left <= 0.2 * 2 * sum(map(len, shared))
 
 
+def test_no_passage_and_no_long_new_text_leaves_the_corpus(spark):
+    common, rare, new = invented(3000, 900), invented(3001, 60), invented(3002, 110)
+    texts = {1: common, 2: common + "\n" + rare, 3: rare + "\n" + invented(3003, 200), 4: common + "\n" + new, 5: common}
+    kept = {r["doc_id"]: r["text"] for r in lines.cleaned_documents(docs(spark, [(i, text, "s") for i, text in texts.items()])).collect()}
+    assert {1, 2, 3, 4} <= set(kept)
+    assert rare in kept[2] and rare not in kept[3] and new in kept[4]
+
+
 def test_chunks_join_to_the_same_text(spark):
     odd = ["", "\n", "\n\n a\n", " ", "one, two. \n three", "s  e\n ", "é, ü. \x01\n\n\nß", "\r\n a, \n"]
     chunks = lines._with_chunks(docs(spark, [(k, text, "s") for k, text in enumerate(odd)]), F.col("text"))

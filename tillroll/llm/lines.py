@@ -35,8 +35,8 @@ LINE_END = r" (?<=[\n.,!?;:se] )"
 REACH = 2
 #: Shorter chunks are common phrases, not passages.
 MIN_CHARS = 40
-#: A document left with a smaller share of its text is a copy in crumbs.
-MIN_LEFT = 0.3
+#: What is left of a cut document is too short to be one under so many characters.
+MIN_LEFT = 200
 
 #: Hash of lines that end a paragraph: lower than all others, so that chunks end there.
 _LOWEST = -(1 << 63)
@@ -100,43 +100,52 @@ def _passages(docs: DataFrame) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places (__id, __hash, place) of chunks that occurred before."""
+    """Places (__id, __hash, place) of chunks that occur more than once; ``again`` is false for the first occurrence."""
     passages = _passages(docs)
     repeated = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
     blocks = F.broadcast(bloom_filter(repeated.select(F.col("hash").alias("url"))))
     likely = passages.join(blocks, block_of(F.col("hash")) == F.col("block")).where(may_be_in(F.col("hash")))
     likely = materialize(likely.select("__id", "__hash", "place", "chunk"), "likely-repeats")
     # Grouping by the text itself compares bytes. A chunk that isn't repeated is its own first occurrence.
-    first = likely.groupBy("chunk").agg(F.min(F.struct("__id", "__hash", "place")).alias("first")).select(
-        F.col("first.__id").alias("id"), F.col("first.__hash").alias("text"), F.col("first.place").alias("at"))
+    first = likely.groupBy("chunk").agg(F.min(F.struct("__id", "__hash", "place")).alias("first"), F.count("*").alias("times")).select(
+        F.col("first.__id").alias("id"), F.col("first.__hash").alias("text"), F.col("first.place").alias("at"), "times")
     same = F.col("__id").eqNullSafe(F.col("id")) & (F.col("__hash") == F.col("text")) & (F.col("place") == F.col("at"))
-    return likely.select("__id", "__hash", "place").join(first, same, "left_anti").distinct()
+    marked = likely.select("__id", "__hash", "place").join(first, same, "left").where("times IS NULL OR times > 1")
+    return marked.select("__id", "__hash", "place", F.col("times").isNull().alias("again")).distinct()
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``."""
+def _cut(docs: DataFrame) -> DataFrame:
+    """``without_repeats`` with ``__first``: does the document hold the first occurrence of a repeated passage?"""
     added = ["removed_chunks", "removed_chars"]
     kept = [c for c in docs.columns if c not in added]
-    repeats = repeated_chunks(docs).groupBy("__id", "__hash").agg(F.collect_list("place").alias("__places"))
+    repeats = repeated_chunks(docs).groupBy("__id", "__hash").agg(
+        F.collect_list(F.when(F.col("again"), F.col("place"))).alias("__places"), F.bool_or(~F.col("again")).alias("__first"))
     joined = _join_text(docs.select(*kept), repeats, "left")
-    repetitive = F.col("__places").isNotNull()
+    repetitive = F.coalesce(F.size("__places"), F.lit(0)) > 0
     cut = _with_chunks(joined, F.when(repetitive, F.col("text")))
     left = F.array_except(F.sequence(F.lit(0), F.size("__chunks") - 1), F.col("__places"))
     rest = _plain(F.transform(left, lambda place: F.get(F.col("__chunks"), place)))
     cut = _column(cut, "__rest", F.when(repetitive, rest).otherwise(F.col("text")))
     return cut.select(*(F.col("__rest").alias(c) if c == "text" else F.col(c) for c in kept),
                       F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("removed_chunks"),
-                      F.coalesce(F.length("text") - F.length("__rest"), F.lit(0)).cast("long").alias("removed_chars"))
+                      F.coalesce(F.length("text") - F.length("__rest"), F.lit(0)).cast("long").alias("removed_chars"),
+                      F.coalesce("__first", F.lit(False)).alias("__first"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``."""
+    return _cut(docs).drop("__first")
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated passages; those left with crumbs only, which were copies, go.
+    """``docs`` without repeated passages; copies of which only crumbs are left go.
 
-    ``n_chars``, where there is one, follows the text.
+    A document that holds the first occurrence of a repeated passage stays, however
+    short: the passage stands nowhere else any more. ``n_chars``, where there is one,
+    follows the text.
     """
-    cleaned = without_repeats(docs)
-    whole = F.length("text") + F.col("removed_chars")
-    rows = cleaned.where((F.col("removed_chunks") == 0) | (F.length("text") >= MIN_LEFT * whole))
+    cleaned = _cut(docs)
+    rows = cleaned.where((F.col("removed_chunks") == 0) | F.col("__first") | (F.length("text") >= MIN_LEFT))
     if "n_chars" in docs.columns:
         size = F.when(F.col("removed_chunks") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
         rows = rows.withColumn("n_chars", size)
