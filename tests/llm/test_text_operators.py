@@ -182,10 +182,26 @@ def test_no_passage_and_no_long_new_text_leaves_the_corpus(spark):
     common, rare, new = invented(3000, 900), invented(3001, 60), invented(3002, 110)
     texts = {1: common, 2: common + "\n" + rare, 3: rare + "\n" + invented(3003, 200), 4: common + "\n" + new, 5: common}
     kept = {r["doc_id"]: r["text"] for r in lines.cleaned_documents(docs(spark, [(i, text, "s") for i, text in texts.items()])).collect()}
-    assert {1, 2, 3, 4} <= set(kept)
+    assert sorted(kept) == [1, 2, 3, 4]
     assert rare in kept[2] and rare not in kept[3] and new in kept[4]
 
 
+def test_repeats_go_in_short_lines_and_in_any_script(spark):
+    draw = random.Random(8)
+    menu = "\n".join(invented(4000 + k, 3) for k in range(40))
+    russian = " ".join("".join(draw.choices("абвгдежзиклмнопрстуя", k=draw.randint(2, 9))) for _ in range(60))
+    chinese = "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(300))
+    short = "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(40))
+    rows = []
+    for k, passage in enumerate([menu, russian, chinese, short]):
+        rows += [(10 * k + copy, f"{invented(10 * k + copy, 40)}\n{passage}\n{invented(10 * k + copy + 500, 40)}", "s") for copy in range(2)]
+    inside = ["".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(50)) for _ in range(4)]
+    rows += [(90, inside[0] + chinese[::-1] + inside[1], "s"), (91, inside[2] + chinese[::-1] + inside[3], "s")]
+    removed = {r["doc_id"]: r["removed_chars"] for r in lines.without_repeats(docs(spark, rows)).collect()}
+    assert all(removed[10 * k] == 0 and removed[10 * k + 1] >= len(passage) for k, passage in enumerate([menu, russian, chinese, short]))
+    assert removed[90] == 0 and removed[91] >= 0.6 * len(chinese)
+
+
 def test_chunks_join_to_the_same_text(spark):
     odd = ["", "\n", "\n\n a\n", " ", "one, two. \n three", "s  e\n ", "é, ü. \x01\n\n\nß", "\r\n a, \n"]
     chunks = lines._with_chunks(docs(spark, [(k, text, "s") for k, text in enumerate(odd)]), F.col("text"))

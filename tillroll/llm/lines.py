@@ -1,15 +1,16 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into short lines: at line breaks and punctuation, and long
-stretches are wrapped after words with common last letters, so that a passage
-written as one line has places to cut, too. A rolling hash covers each line and
-the one before it; a chunk of lines ends where that hash is the lowest around,
-and at every line break of the text. The cuts depend on the words around them
-alone, so a passage falls into the same chunks wherever it stands, and a
-repeated paragraph is found from its first word to its last. Chunks of several
-lines that occur more than once, in one document or in many, are removed except
-for their first occurrence, the smallest document and place, after their bytes
-have been compared.
+A line that is long enough to be a passage is a block of its own; shorter lines
+form one block with the short lines around them, so that a list or a verse is a
+passage, too. Blocks are cut into pieces of a few words at places that the
+bytes around them choose, in any script. A rolling hash covers each piece and
+the one before it; a chunk of pieces ends where that hash is the lowest around,
+and at the end of the block. The cuts depend on the words around them alone, so
+a passage falls into the same chunks wherever it stands, and a repeated
+paragraph is found from its first word to its last. Chunks that occur more than
+once, in one document or in many, are removed except for their first
+occurrence, the smallest document and place, after their bytes have been
+compared.
 
 All steps are column expressions. Only hashes are counted over the corpus. A
 Bloom filter of fixed size, made of those that repeat, then picks the chunks
@@ -29,16 +30,26 @@ from pyspark.sql import functions as F
 from .storage import materialize
 from .url_filter import block_of, bloom_filter, may_be_in
 
-#: A line ends at a blank after one of these signs or letters.
-LINE_END = r" (?<=[\n.,!?;:se] )"
-#: A chunk's last line has the lowest rolling hash among so many lines on either side.
+#: Shorter chunks, in bytes, are common phrases, not passages.
+MIN_BYTES = 40
+#: Least bytes of a piece: three of them are long enough for a chunk.
+PIECE = 14
+#: A chunk's last piece has the lowest rolling hash among so many pieces on either side.
 REACH = 2
-#: Shorter chunks are common phrases, not passages.
-MIN_CHARS = 40
 #: What is left of a cut document is too short to be one under so many characters.
 MIN_LEFT = 200
 
-#: Hash of lines that end a paragraph: lower than all others, so that chunks end there.
+# The patterns see each byte as a character (see _bytewise).
+#: Blocks begin after line breaks that have a long line before or after them.
+_BLOCK = rf"(?<=\n)(?!\n)(?:(?=[^\n]{{{MIN_BYTES}}})|(?<=[^\n]{{{MIN_BYTES}}}\n{{1,3}}))"
+#: Pieces end at line breaks, at blanks after every other letter or a punctuation mark, and after
+#: one in eight of the characters of scripts that have no blanks.
+_ODD = "".join(rf"\x{byte:02x}" for byte in range(1, 256, 2))
+_EIGHTH = "".join(rf"\x{byte:02x}" for byte in range(0x80, 0xC0, 8))
+_END = rf"(?:(?<=\n)|(?<=[{_ODD}.,!?;:] )|(?<=[\xe3-\xe9][\x80-\xbf][{_EIGHTH}])(?=[\xe3-\xe9]))"
+_PIECES = rf"(?s).{{{PIECE},}}?{_END}(?=.{{{PIECE}}})|.+"
+
+#: Hash of the empty piece that ends a block: lower than all others, so that chunks end there.
 _LOWEST = -(1 << 63)
 
 
@@ -50,38 +61,40 @@ def _column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _with_chunks(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with ``__chunks``: ``text`` and number of ``lines`` of the text's chunks in order.
+def _bytewise(text: Column) -> Column:
+    """``text`` with a character for each of its bytes, so that a pattern looks up any script's letters in one small table."""
+    return F.decode(text.cast("binary"), "ISO-8859-1")
 
-    Every line break gets a blank after it, so that lines are always joined by one; ``_plain`` takes it out again.
-    """
-    spaced = F.replace(F.concat(text, F.lit("\n")), F.lit("\n"), F.lit("\n "))
-    rows = _column(docs, "__lines", F.split(spaced, LINE_END))
-    rows = _column(rows, "__hashes", F.transform("__lines", lambda line: F.when(
-        line.endswith("\n") | (line == ""), _LOWEST).otherwise(F.xxhash64(line))))
+
+def _with_chunks(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with ``__chunks``: the bytewise chunks of ``text`` in order."""
+    blocks = F.split(_bytewise(text), _BLOCK)
+    pieces = F.transform(blocks, lambda block: F.array_append(F.regexp_extract_all(block, F.lit(_PIECES), F.lit(0)), F.lit("")))
+    rows = _column(docs, "__pieces", F.flatten(pieces))
+    rows = _column(rows, "__hashes", F.transform("__pieces", lambda piece: F.when(piece == "", _LOWEST).otherwise(F.xxhash64(piece))))
 
     def near(column: str, place: Column) -> Column:
         return F.coalesce(F.get(F.col(column), place), F.lit(_LOWEST))
 
     rolling = F.transform("__hashes", lambda own, k: F.when(own == _LOWEST, own).otherwise(F.xxhash64(near("__hashes", k - 1), own)))
     rows = _column(rows, "__rolling", rolling)
-    # Half of the lines are out for their own hash; only the others look around.
+    # Half of the pieces are out for their own hash; only the others look around. A block's last chunk has three pieces, too.
     around = [shift for shift in range(-REACH, REACH + 1) if shift]
     ends = F.filter(F.transform("__rolling", lambda own, k: F.when(
-        (own == _LOWEST) | (own < 0) & (own < F.least(*(near("__rolling", k + shift) for shift in around))), k)), lambda k: k.isNotNull())
+        (own == _LOWEST) | (own < 0) & (own < F.least(*(near("__rolling", k + shift) for shift in around)))
+        & (near("__rolling", k + REACH + 1) != _LOWEST), k)), lambda k: k.isNotNull())
     rows = _column(rows, "__ends", ends)
 
     def chunk(end: Column, k: Column) -> Column:
         size = end - F.coalesce(F.get("__ends", k - 1), F.lit(-1))
-        return F.struct(F.array_join(F.slice("__lines", end - size + 2, size), " ").alias("text"), size.alias("lines"))
+        return F.array_join(F.slice("__pieces", end - size + 2, size), "")
 
-    return _column(rows, "__chunks", F.transform("__ends", chunk)).drop("__lines", "__hashes", "__rolling", "__ends")
+    return _column(rows, "__chunks", F.transform("__ends", chunk)).drop("__pieces", "__hashes", "__rolling", "__ends")
 
 
 def _plain(chunks: Column) -> Column:
     """The text that chunks were cut from."""
-    joined = F.replace(F.array_join(chunks["text"], " "), F.lit("\n "), F.lit("\n"))
-    return F.left(joined, F.length(joined) - 1)
+    return F.encode(F.array_join(chunks, ""), "ISO-8859-1").cast("string")
 
 
 def _join_text(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
@@ -95,8 +108,8 @@ def _passages(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__hash"), "text")
     rows = _with_chunks(keyed, F.col("text")).select("__id", "__hash", F.posexplode("__chunks").alias("place", "chunk"))
     # A paragraph at the end of a text has no line break after it.
-    plain = rows.where("chunk.lines > 1").select("__id", "__hash", "place", F.rtrim("chunk.text", F.lit("\n")).alias("chunk"))
-    return plain.where(F.length("chunk") >= MIN_CHARS).withColumn("hash", F.xxhash64("chunk"))
+    plain = rows.select("__id", "__hash", "place", F.rtrim("chunk", F.lit("\n")).alias("chunk"))
+    return plain.where(F.length("chunk") >= MIN_BYTES).withColumn("hash", F.xxhash64("chunk"))
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
