@@ -307,6 +307,15 @@ def test_debris_is_rejected_and_prose_kept(spark):
     assert kept.columns == table.columns and sorted(r["doc_id"] for r in kept.collect()) == list(range(80))
 
 
+@pytest.mark.parametrize("others, copies", [(40, 60), (1, 3)])
+def test_copies_do_not_narrow_the_bands(spark, others, copies):
+    base = invented(500, 150)
+    rows = [(k, invented(k, 150), "s") for k in range(others)] + [(1000 + k, base, "s") for k in range(copies)]
+    rows += [(2000 + k, base + f" ko{k}", "s") for k in range(copies)] if others > 1 else []
+    kept = fertility.good_documents(docs(spark, rows), fertility.vocabulary_path())
+    assert kept.count() == len(rows)
+
+
 @pytest.mark.parametrize("operator", [
     simhash.one_of_each_group, lines.cleaned_documents, lambda d: mixing.mixed_documents(d, mixing.cycling_weights(d)),
     lambda d: fertility.good_documents(d, fertility.vocabulary_path()), pii.find_personal_data])

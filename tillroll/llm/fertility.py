@@ -13,7 +13,9 @@ unusually short or repetitive tokens. Per document this measures
 and rejects documents outside their language's band. The bands are learned
 from the whole corpus: median plus or minus a multiple of the interquartile
 range, from mergeable quantile sketches, so a language with most of the rows
-is summarised in parallel. Plain surface rules (length, repetition) come first.
+is summarised in parallel. Copies of a text count once there, and each range has
+a least width, so that near copies can't narrow a band, either. Plain surface
+rules (length, repetition) come first.
 
 Null and empty texts have no words and fail the length rule. A null language
 is a language of its own. Repeated rows are judged alike.
@@ -43,6 +45,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Band limits below and above the language's median, in interquartile ranges.
 BANDS = {"fertility_shift": (5.0, 10.0), "fallback_share": (None, 12.0), "token_entropy": (4.0, None)}
+#: Least interquartile ranges: natural texts of one language differ by that much.
+LEAST_RANGE = {"fertility_shift": 1.2, "fallback_share": 0.005, "token_entropy": 0.09}
 #: A share of broken tokens below this is never a fault: most texts of some languages have none.
 HARMLESS_FALLBACK = 0.1
 
@@ -174,13 +178,18 @@ def _quartiles(measured: DataFrame, *columns: str) -> DataFrame:
     return measured.groupBy("lang").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 10000).alias(c) for c in columns))
 
 
+def _one_of_each(measured: DataFrame) -> DataFrame:
+    """One row for all copies of a text: different texts hardly ever agree in all measures."""
+    return measured.select("lang", *(part.split()[0] for part in _SCHEMA.split(", "))).distinct()
+
+
 def judge(measured: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
     Documents that fail the surface rules don't shape the bands. There are as
     many band rows as languages; Spark decides from their size how to join them.
     """
-    sound = measured.where(~failed_surface())
+    sound = _one_of_each(measured.where(~failed_surface()))
     middle = _quartiles(sound, "chars_per_token").select("lang", F.col("chars_per_token")[1].alias("__middle"))
     shift = (F.col("chars_per_token") - F.col("__middle")) * F.sqrt("n_tokens")
 
@@ -191,8 +200,9 @@ def judge(measured: DataFrame) -> DataFrame:
     limits = []
     for name, (below, above) in BANDS.items():
         low, median, high = (F.col(name)[k] for k in range(3))
-        limits.append((median - below * (high - low) if below else F.lit(float("-inf"))).alias(f"__{name}_low"))
-        limits.append((median + above * (high - low) if above else F.lit(float("inf"))).alias(f"__{name}_high"))
+        width = F.greatest(high - low, F.lit(LEAST_RANGE[name]))
+        limits.append((median - below * width if below else F.lit(float("-inf"))).alias(f"__{name}_low"))
+        limits.append((median + above * width if above else F.lit(float("inf"))).alias(f"__{name}_high"))
     bands = _quartiles(placed(sound), *BANDS).select("lang", *limits)
     rows = placed(measured)
     inside = F.lit(True)
