@@ -107,6 +107,15 @@ def test_urls_follow_longest_rule_then_list(spark):
     assert {r["host"] for r in rows if r["url"] in (None, "no scheme")} == {""}
 
 
+def test_listed_urls_without_scheme_block_only_themselves(spark):
+    cases = {"http://bad.example/x": "block", "bad.example/x/": "block", "//www.bad.example/x": "block", "bad.example/y": "allow",
+             "good.example/x?to=http://bad.example/x": "allow", "no scheme": "allow", "": "allow", "/": "allow", None: "allow",
+             "https://worse.example/": "block", "worse.example": "block"}
+    pages = spark.createDataFrame([(url,) for url in cases], "url string")
+    listed = spark.createDataFrame([("bad.example/x",), ("worse.example",), ("",), ("://",), ("/",), (None,)], "url string")
+    assert {r["url"]: r["verdict"] for r in url_filter.judge_urls(pages, listed).collect()} == cases
+
+
 def test_false_positives_of_the_filter_are_removed(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "BLOCKS", 1)  # one crowded block lets nearly everything through
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h.org/"), "id").alias("url"))

@@ -8,8 +8,9 @@ the list, which removes its false positives. The filter is blocked: all bits of
 a URL lie in one block of 256 bits, so one lookup answers.
 
 A longer list makes the filter less selective, never wrong. Null URLs and URLs
-without ``://`` have empty host and path and match no rule. Repeated rows are
-judged alike; listed duplicates and nulls have no effect.
+without ``://`` have empty host and path and match no rule; the list covers URLs
+without a scheme, too. Repeated rows are judged alike; listed duplicates, nulls
+and URLs without any host or path have no effect.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
+#: A ``://`` further on belongs to a path or query.
+_SCHEME = r"^[^/?#]*://"
 #: Query parameters that only track the visitor.
 _TRACKING = r"(?<=[?&])(?:utm_[^=&]*|ref|gclid|fbclid)=[^&]*(?:&|$)"
 
@@ -39,10 +42,14 @@ def path_of(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """Host, path and lasting query parameters: no scheme, ``www.``, default port, final slash or fragment."""
+    """Host, path and lasting query parameters: no scheme, ``www.``, default port, final slash or fragment.
+
+    A URL without a scheme begins with its host. Null if nothing is left.
+    """
+    url = F.when(url.rlike(_SCHEME), url).otherwise(F.concat(F.lit("://"), F.regexp_replace(url, "^//", "")))
     host = F.regexp_replace(host_of(url), r"^www\.|:(?:80|443)$", "")
     query = F.regexp_replace(F.regexp_replace(F.regexp_extract(url, _PARTS, 3), _TRACKING, ""), r"[?&]$", "")
-    return F.concat(host, F.regexp_replace(path_of(url), r"/+$", ""), query)
+    return F.nullif(F.concat(host, F.regexp_replace(path_of(url), r"/+$", ""), query), F.lit(""))
 
 
 def _rule(host: Column, path: Column, rules: tuple) -> tuple[Column, Column]:
