@@ -6,7 +6,6 @@ import os
 import random
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillroll.functions import jsonprops
@@ -45,8 +44,11 @@ def test_large_equal_baskets_give_each_pair_once(spark):
 
 def test_unreadable_state_table_stops_the_job(spark, tmp_path):
     assert read_table(spark, str(tmp_path / "absent")) is None
+    (tmp_path / "empty").mkdir()
+    assert read_table(spark, str(tmp_path / "empty")) is None
     (tmp_path / "broken").mkdir()
-    with pytest.raises(AnalysisException):
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"made up for this test, not a table")
+    with pytest.raises(Exception, match="part-0.parquet"):
         read_table(spark, str(tmp_path / "broken"))
 
 

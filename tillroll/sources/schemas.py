@@ -52,6 +52,10 @@ PAYMENTS = _schema(
     ("payment_id", _long), ("purchase_id", _long), ("paid_at", _ts),
     ("amount", T.DecimalType(12, 2)), ("currency", _str), ("method", _str), ("status", _str))
 
+SHIPMENTS = _schema(
+    ("shipment_id", _long), ("purchase_id", _long), ("carrier", _str), ("shipped_at", _ts),
+    ("promised_on", T.DateType()), ("delivered_at", _ts))
+
 AB_ASSIGNMENTS = _schema(
     ("assignment_id", _long), ("experiment_key", _str), ("shopper_id", _long),
     ("variant", _str), ("assigned_at", _ts))
@@ -74,5 +78,8 @@ SCHEMAS = {
     "web_events": WEB_EVENTS,
 }
 
-# The shop tables in the order reports list them.
+# The shop's own tables in the order reports list them.
 SHOP_TABLES = list(SCHEMAS)
+
+# Feeds that partners deliver.
+SCHEMAS["shipments"] = SHIPMENTS
