@@ -123,20 +123,28 @@ def last_marker_before(df: DataFrame, key: str, order: Sequence[Column], chunk:
     return last_markers_before(df, key, order, chunk, [(marker, value, out)])
 
 
-def running_sum(df: DataFrame, key: str, order: Sequence[Column], chunk: Column, value: Column, out: str) -> DataFrame:
-    """Running sum of ``value`` within ``key`` in ``order``, up to and including each row.
+def running_sums(df: DataFrame, key: str, order: Sequence[Column], chunk: Column, sums: dict[str, Column]) -> DataFrame:
+    """Running sums within ``key`` in ``order``, up to and including each row, one for each name in ``sums``.
 
     ``chunk`` must be non-decreasing along ``order``. Sums inside a chunk are
     a window per (key, chunk); earlier chunks contribute their totals through
     a small per-(key, chunk) table.
     """
-    keys = [key]
+    keys, names = [key], list(sums)
     ordered = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order)])
-    d = df.withColumn("__chunk", chunk).withColumn("__ord", ordered).withColumn("__val", value)
+    d = df.withColumns({"__chunk": chunk, "__ord": ordered} | {f"__val{k}": sums[name] for k, name in enumerate(names)})
     lw = Window.partitionBy(*keys, "__chunk").orderBy("__ord").rowsBetween(Window.unboundedPreceding, 0)
-    totals = d.groupBy(*keys, "__chunk").agg(F.sum("__val").alias("__tot"))
+    totals = d.groupBy(*keys, "__chunk").agg(*(F.sum(f"__val{k}").alias(f"__tot{k}") for k in range(len(names))))
     cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "__chunk", F.coalesce(F.sum("__tot").over(cw), F.lit(0)).alias("__before"))
-    joined = join_null_safe(d.select("*", F.sum("__val").over(lw).alias("__local")), carry, [*keys, "__chunk"])
-    return joined.withColumn(out, F.col("__before") + F.col("__local")).drop(
-        "__chunk", "__ord", "__val", "__local", "__before")
+    carry = totals.select(*keys, "__chunk", *(F.coalesce(F.sum(f"__tot{k}").over(cw), F.lit(0)).alias(f"__before{k}")
+                                              for k in range(len(names))))
+    local = d.select("*", *(F.sum(f"__val{k}").over(lw).alias(f"__local{k}") for k in range(len(names))))
+    joined = join_null_safe(local, carry, [*keys, "__chunk"])
+    added = {name: F.col(f"__before{k}") + F.col(f"__local{k}") for k, name in enumerate(names)}
+    return joined.withColumns(added).drop("__chunk", "__ord", *(f"__{part}{k}" for part in ("val", "local", "before")
+                                                                for k in range(len(names))))
+
+
+def running_sum(df: DataFrame, key: str, order: Sequence[Column], chunk: Column, value: Column, out: str) -> DataFrame:
+    """One running sum; see ``running_sums``."""
+    return running_sums(df, key, order, chunk, {out: value})
