@@ -22,6 +22,7 @@ from ..functions.text import norm_upper, null_if_empty
 from ..operators.calendar import utc_date
 from ..operators.latest import latest_by
 from ..operators.rates import daily_rates, with_usd_rate
+from ..session import scratch_path
 from ..sources import ShopTables
 
 COMPLETED_STATUSES = ["paid", "shipped"]
@@ -38,7 +39,7 @@ def current_state_from(purchases: DataFrame) -> DataFrame:
     Ties on both are broken by status (descending), so the result never
     depends on the order rows arrived in.
     """
-    payload =["status", "updated_at", "shopper_id", "placed_at", "channel", "currency", "coupon_code",
+    payload = ["status", "updated_at", "shopper_id", "placed_at", "channel", "currency", "coupon_code",
                "shipping_fee", "ship_to"]
     picked = latest_by(purchases, ["purchase_id"], ["updated_at", "ingested_at"], payload,
                        extra_aggs=[F.count_distinct("status", "updated_at").alias("n_versions")])
@@ -186,8 +187,12 @@ def daily_usd_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_current_state(spark: SparkSession, base: str) -> DataFrame:
-    """Latest known state of every purchase, independent of arrival order."""
-    return current_state_from(ShopTables(spark, base).purchases)
+    """Merge the status feed into a table of every purchase's latest state, and return the table."""
+    from ..streaming import jobs  # which imports this module
+
+    work = scratch_path(spark, "purchase-state")
+    jobs.purchase_batch_merger(work, with_hourly=False)(ShopTables(spark, base).purchases, 0)
+    return jobs.read_purchase_state(spark, work)
 
 
 def purchase_status_history(spark: SparkSession, base: str) -> DataFrame:
@@ -196,14 +201,18 @@ def purchase_status_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_lines_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct purchase lines with amounts and validity flags."""
-    t = ShopTables(spark, base)
-    return lines_clean_from(t.purchase_lines, t.products, t.purchases)
+    """Write distinct purchase lines with amounts, those that fail a check to quarantine, and return both tables."""
+    t, path = ShopTables(spark, base), scratch_path(spark, "purchase-lines")
+    lines = lines_clean_from(t.purchase_lines, t.products, t.purchases)
+    write_lines(lines, f"{path}/clean", f"{path}/quarantine")
+    return spark.read.schema(lines.schema).parquet(f"{path}/clean", f"{path}/quarantine")
 
 
 def purchase_facts(spark: SparkSession, base: str) -> DataFrame:
-    """One fact row per purchase with status, line totals, fee and USD value."""
-    return facts_of(ShopTables(spark, base))
+    """Write one fact row per purchase with status, line totals, fee and USD value, by month, and return the table."""
+    facts, path = facts_of(ShopTables(spark, base)), scratch_path(spark, "sales-facts")
+    write_facts(facts, path)
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
 
 def purchase_lifecycle_check(spark: SparkSession, base: str) -> DataFrame:
