@@ -11,8 +11,10 @@ of this template or a common other one, gets an invisible character after its
 first, which reading back takes out again: ``unescape(escape(x)) == x`` for
 every text, also for one that was escaped before.
 
-Null texts and roles count as empty. Events of one message with the same
-sequence number are ordered by kind and text. A null conversation id is a
+Null texts and roles count as empty. Events that arrive again count once.
+Different events of one message with the same sequence number are taken in the
+order delta, edit, regenerate, then by text; the last correction or fresh start
+replaces all before it. A null conversation id is a
 conversation of its own. One conversation has to fit a row; that is what a
 training example is.
 """
@@ -41,11 +43,11 @@ def fold_messages(events: DataFrame) -> DataFrame:
 
     ``events``: conv_id, turn (the message's place), seq, kind, role, text.
     """
-    restart = F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))
+    event = F.struct("seq", "kind", "text")
     messages = events.groupBy("conv_id", "turn").agg(
-        F.max(restart).alias("since"), F.min(F.struct("seq", "role")).alias("first"),
-        F.sort_array(F.collect_list(F.struct("seq", "kind", "text"))).alias("pieces"))
-    lasting = F.filter("pieces", lambda piece: F.col("since").isNull() | (piece["seq"] >= F.col("since")))
+        F.max(F.when(F.col("kind").isin("edit", "regenerate"), event)).alias("since"),
+        F.min(F.struct("seq", "role")).alias("first"), F.sort_array(F.collect_set(event)).alias("pieces"))
+    lasting = F.filter("pieces", lambda piece: F.col("since").isNull() | (piece >= F.col("since")))
     text = F.array_join(F.transform(lasting, lambda piece: F.coalesce(piece["text"], F.lit(""))), "")
     return messages.select("conv_id", "turn", F.coalesce("first.role", F.lit("")).alias("role"), text.alias("text"))
 
