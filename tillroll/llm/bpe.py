@@ -35,9 +35,9 @@ from tokenizers.pre_tokenizers import Split
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words, and parts of words, that a worker remembers before it starts afresh.
-ROOM = 600_000
+ROOM = 250_000
 #: Bytes of text whose unknown words are encoded together.
-STRETCH = 1 << 21
+STRETCH = 1 << 20
 #: Symbols up to which words are merged together; a longer word is quicker by itself.
 SHORT = 256
 #: Symbols, with padding, whose trees are built together.
