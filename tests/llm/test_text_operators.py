@@ -41,6 +41,21 @@ def test_fold_keeps_final_text_and_reads_back(spark):
     assert learned[1] == (7, hashlib.sha256(b"one two").hexdigest())
 
 
+def test_events_count_once_in_a_fixed_order(spark):
+    # Made-up events: the fold of every shuffled and partly repeated log equals one pass over the distinct events.
+    draw = random.Random(6)
+    log = [(conv, 1, draw.randrange(4), draw.choice(["delta", "delta", "edit", "regenerate"]), "user", draw.choice(["a", "b", "c", None]))
+           for conv in range(200) for _ in range(draw.randint(1, 7))]
+    expected = {}
+    for conv, _, seq, kind, _, text in sorted(set(log), key=lambda e: (e[0], e[2], e[3], e[5] or "")):
+        expected[conv] = (expected.get(conv, "") if kind == "delta" else "") + (text or "")
+    events = log + draw.choices(log, k=200)
+    draw.shuffle(events)
+    table = spark.createDataFrame(events, "conv_id long, turn long, seq long, kind string, role string, text string")
+    assert {r["conv_id"]: r["text"] for r in chat.fold_messages(table).collect()} == expected
+    assert chat.format_chats(table.where("false")).collect() == []
+
+
 def test_no_control_string_survives_in_texts(spark):
     texts = ["<s>", "[INST]", "<|turn|>", "[⁠INST]", "<</s>", "plain < [ text"]
     table = spark.createDataFrame([(t,) for t in texts], "text string")
@@ -195,6 +210,15 @@ def test_no_passage_and_no_long_new_text_leaves_the_corpus(spark):
     assert rare in kept[2] and rare not in kept[3] and new in kept[4]
 
 
+def test_near_copies_stay_whole_where_their_groups_are_known(spark):
+    shared, elsewhere = invented(3100, 300), invented(3101, 60)
+    texts = {1: elsewhere, 2: shared + "\n" + elsewhere, 3: shared.replace("ko", "KO", 2) + "\n" + elsewhere, 4: shared + "\n" + shared}
+    table = docs(spark, [(i, text, "s") for i, text in texts.items()])
+    groups = table.select("doc_id", F.xxhash64("text").alias("hash"), F.when(F.col("doc_id").isin(2, 3), 7).otherwise(F.col("doc_id")).alias("group"))
+    left = {r["doc_id"]: r["text"].strip() for r in lines.without_repeats(table, groups).collect()}
+    assert left == {1: elsewhere, 2: shared, 3: texts[3].split("\n")[0], 4: ""}
+
+
 def test_repeats_go_in_short_lines_and_in_any_script(spark):
     draw = random.Random(8)
     menu = "\n".join(invented(4000 + k, 3) for k in range(40))

@@ -12,11 +12,16 @@ once, in one document or in many, are removed except for their first
 occurrence, the smallest document and place, after their bytes have been
 compared.
 
-All steps are column expressions. Only hashes are counted over the corpus. A
-Bloom filter of fixed size, made of those that repeat, then picks the chunks
-whose texts are compared; in a very large corpus it lets more of them through,
-which costs time and never changes the result. A chunk that stands in a third
-of all documents is one row of partial counts per task.
+Near copies share most of their passages, and each would be left in fragments.
+Where groups of near copies are given, the documents of a group count as one
+and keep what they share, so that copies can still be told and removed whole.
+
+All steps are column expressions. Each text is cut once and written as chunks.
+Only hashes are counted over the corpus. A Bloom filter of fixed size, made of
+those that repeat, then picks the chunks whose texts are compared; in a very
+large corpus it lets more of them through, which costs time and never changes
+the result. A chunk that stands in a third of all documents is one row of
+partial counts per task, and a join key that Spark can split.
 
 Null texts stay null. Rows that repeat another's id and text count as the same
 document and keep the same text.
@@ -36,8 +41,6 @@ MIN_BYTES = 40
 PIECE = 14
 #: A chunk's last piece has the lowest rolling hash among so many pieces on either side.
 REACH = 2
-#: What is left of a cut document is too short to be one under so many characters.
-MIN_LEFT = 200
 
 # The patterns see each byte as a character (see _bytewise).
 #: Blocks begin after line breaks that have a long line before or after them.
@@ -97,68 +100,81 @@ def _plain(chunks: Column) -> Column:
     return F.encode(F.array_join(chunks, ""), "ISO-8859-1").cast("string")
 
 
-def _join_text(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """``docs`` with what ``places`` (__id, __hash, ...) has for their id and text."""
-    hashed = docs.withColumn("__text", F.xxhash64("text"))
-    return hashed.join(places, hashed["doc_id"].eqNullSafe(places["__id"]) & (hashed["__text"] == places["__hash"]), how)
-
+def _passage(chunk: Column) -> Column:
+    """A chunk as it is compared: a paragraph at the end of a text has no line break after it."""
+    return F.rtrim(chunk, F.lit("\n"))
 
-def _passages(docs: DataFrame) -> DataFrame:
-    """Chunks that are long enough to be passages, with their place: __id, __hash, place, chunk and its ``hash``."""
-    keyed = docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__hash"), "text")
-    rows = _with_chunks(keyed, F.col("text")).select("__id", "__hash", F.posexplode("__chunks").alias("place", "chunk"))
-    # A paragraph at the end of a text has no line break after it.
-    plain = rows.select("__id", "__hash", "place", F.rtrim("chunk", F.lit("\n")).alias("chunk"))
-    return plain.where(F.length("chunk") >= MIN_BYTES).withColumn("hash", F.xxhash64("chunk"))
 
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` written with their ``__chunks`` in place of ``text``, and a number for each row.
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places (__id, __hash, place) of chunks that occur more than once; ``again`` is false for the first occurrence."""
-    passages = _passages(docs)
-    repeated = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    ``__hashes`` has the hash of every chunk that is long enough to be a passage, else null.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    itself = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("__family")
+    rows = _with_chunks(docs.select(*rest, itself, F.length("text").alias("__length"), "text"), F.col("text"))
+    hashes = F.transform("__chunks", lambda chunk: F.when(F.length(_passage(chunk)) >= MIN_BYTES, F.xxhash64(_passage(chunk))))
+    return materialize(rows.select(*rest, "__family", "__length", "__chunks", hashes.alias("__hashes"),
+                                   F.monotonically_increasing_id().alias("__row")), "document-chunks")
+
+
+def families(groups: DataFrame) -> DataFrame:
+    """The smallest document of each document's ``group``: __family and leader. ``groups``: doc_id, hash (of the text), group."""
+    itself = F.struct("doc_id", "hash")
+    leaders = groups.groupBy("group").agg(F.min(itself).alias("leader"))
+    members = groups.select("group", itself.alias("__family")).distinct().join(leaders, "group")
+    return members.where(F.col("__family") != F.col("leader")).select("__family", "leader")
+
+
+def repeated_places(cut: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Per ``__row`` the ``__places`` of chunks that stand elsewhere, too, and are not their first occurrence."""
+    repeated = cut.select(F.explode("__hashes").alias("hash")).where("hash IS NOT NULL").groupBy("hash").agg(
+        F.count("*").alias("times")).where("times > 1")
     blocks = F.broadcast(bloom_filter(repeated.select(F.col("hash").alias("url"))))
-    likely = passages.join(blocks, block_of(F.col("hash")) == F.col("block")).where(may_be_in(F.col("hash")))
-    likely = materialize(likely.select("__id", "__hash", "place", "chunk"), "likely-repeats")
-    # Grouping by the text itself compares bytes. A chunk that isn't repeated is its own first occurrence.
-    first = likely.groupBy("chunk").agg(F.min(F.struct("__id", "__hash", "place")).alias("first"), F.count("*").alias("times")).select(
-        F.col("first.__id").alias("id"), F.col("first.__hash").alias("text"), F.col("first.place").alias("at"), "times")
-    same = F.col("__id").eqNullSafe(F.col("id")) & (F.col("__hash") == F.col("text")) & (F.col("place") == F.col("at"))
-    marked = likely.select("__id", "__hash", "place").join(first, same, "left").where("times IS NULL OR times > 1")
-    return marked.select("__id", "__hash", "place", F.col("times").isNull().alias("again")).distinct()
-
-
-def _cut(docs: DataFrame) -> DataFrame:
-    """``without_repeats`` with ``__first``: does the document hold the first occurrence of a repeated passage?"""
+    places = cut.select("__row", "__family", "__chunks", "__hashes", F.posexplode("__hashes").alias("place", "hash")).where("hash IS NOT NULL")
+    likely = places.join(blocks, block_of(F.col("hash")) == F.col("__block")).where(may_be_in(F.col("hash")))
+    chunk = _passage(F.get("__chunks", F.col("place")))
+    earlier = F.array_position("__hashes", F.col("hash")).cast("int") - 1
+    leads = (earlier == F.col("place")) | (_passage(F.get("__chunks", earlier)) != chunk)
+    likely = materialize(likely.select("__row", "__family", "place", chunk.alias("chunk"), leads.alias("leads")), "likely-repeats")
+    if groups is not None:
+        likely = likely.join(families(groups), "__family", "left").withColumn("__family", F.coalesce("leader", "__family"))
+    # Grouping and joining by the text itself compares bytes.
+    first = likely.groupBy("chunk").agg(F.min("__family").alias("first"))
+    again = likely.join(first, "chunk").where((F.col("__family") != F.col("first")) | ~F.col("leads"))
+    return materialize(again.groupBy("__row").agg(F.collect_list("place").alias("__places")), "repeats")
+
+
+def without_repeats(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``.
+
+    ``groups`` (doc_id, xxhash64 of text as ``hash``, group) names documents that count as one.
+    """
     added = ["removed_chunks", "removed_chars"]
     kept = [c for c in docs.columns if c not in added]
-    repeats = repeated_chunks(docs).groupBy("__id", "__hash").agg(
-        F.collect_list(F.when(F.col("again"), F.col("place"))).alias("__places"), F.bool_or(~F.col("again")).alias("__first"))
-    joined = _join_text(docs.select(*kept), repeats, "left")
-    repetitive = F.coalesce(F.size("__places"), F.lit(0)) > 0
-    cut = _with_chunks(joined, F.when(repetitive, F.col("text")))
+    cut = cut_documents(docs.select(*kept))
+    repeats = repeated_places(cut, groups)
+    # Only documents that may have lost something travel to the join.
+    blocks = F.broadcast(bloom_filter(repeats.select(F.col("__row").alias("url"))))
+    tested = cut.drop("__hashes").join(blocks, block_of(F.col("__row")) == F.col("__block"), "left")
+    touched = F.coalesce(may_be_in(F.col("__row")), F.lit(False))
+    whole = tested.where(~touched).withColumn("__places", F.lit(None).cast("array<int>"))
+    joined = tested.where(touched).join(repeats, "__row", "left").select(*whole.columns).union(whole)
     left = F.array_except(F.sequence(F.lit(0), F.size("__chunks") - 1), F.col("__places"))
-    rest = _plain(F.transform(left, lambda place: F.get(F.col("__chunks"), place)))
-    cut = _column(cut, "__rest", F.when(repetitive, rest).otherwise(F.col("text")))
-    return cut.select(*(F.col("__rest").alias(c) if c == "text" else F.col(c) for c in kept),
-                      F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("removed_chunks"),
-                      F.coalesce(F.length("text") - F.length("__rest"), F.lit(0)).cast("long").alias("removed_chars"),
-                      F.coalesce("__first", F.lit(False)).alias("__first"))
-
-
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``."""
-    return _cut(docs).drop("__first")
+    rest = F.when(F.col("__places").isNull(), F.col("__chunks")).otherwise(F.transform(left, lambda place: F.get(F.col("__chunks"), place)))
+    rows = _column(joined, "__rest", _plain(rest))
+    return rows.select(*(F.col("__rest").alias(c) if c == "text" else F.col(c) for c in kept),
+                       F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("removed_chunks"),
+                       F.coalesce(F.col("__length") - F.length("__rest"), F.lit(0)).cast("long").alias("removed_chars"))
 
 
-def cleaned_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated passages; copies of which only crumbs are left go.
+def cleaned_documents(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """``docs`` without repeated passages; documents of which nothing is left go.
 
-    A document that holds the first occurrence of a repeated passage stays, however
-    short: the passage stands nowhere else any more. ``n_chars``, where there is one,
-    follows the text.
+    ``n_chars``, where there is one, follows the text.
     """
-    cleaned = _cut(docs)
-    rows = cleaned.where((F.col("removed_chunks") == 0) | F.col("__first") | (F.length("text") >= MIN_LEFT))
+    cleaned = without_repeats(docs, groups)
+    rows = cleaned.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         size = F.when(F.col("removed_chunks") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
         rows = rows.withColumn("n_chars", size)

@@ -75,15 +75,15 @@ def _bits(url: Column) -> list[Column]:
 
 
 def may_be_in(url: Column) -> Column:
-    """Are all bits of a value set in its block, whose numbers are ``bits0`` to ``bits3``?"""
-    return reduce(Column.__and__, (F.col(f"bits{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_bits(url))))
+    """Are all bits of a value set in its block, whose numbers are ``__bits0`` to ``__bits3``?"""
+    return reduce(Column.__and__, (F.col(f"__bits{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_bits(url))))
 
 
 def bloom_filter(urls: DataFrame) -> DataFrame:
     """The filter of canonical ``url`` values: at most ``BLOCKS`` rows of a block number and four numbers of bits."""
     url = F.col("url")
-    return urls.where(url.isNotNull()).select(block_of(url).alias("block"), *(b.alias(f"bits{k}") for k, b in enumerate(_bits(url)))).groupBy(
-        "block").agg(*(F.bit_or(f"bits{k}").alias(f"bits{k}") for k in range(4)))
+    return urls.where(url.isNotNull()).select(block_of(url).alias("__block"), *(b.alias(f"__bits{k}") for k, b in enumerate(_bits(url)))).groupBy(
+        "__block").agg(*(F.bit_or(f"__bits{k}").alias(f"__bits{k}") for k in range(4)))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple = RULES) -> DataFrame:
@@ -94,7 +94,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple = RULES) -> Dat
     added = ["host", "path", "rule", "verdict"]
     kept = [c for c in pages.columns if c not in added]
     blocked = listed.select(canonical(F.col("url")).alias("url")).where("url IS NOT NULL").distinct()
-    blocks = bloom_filter(blocked).withColumnRenamed("block", "__block")
+    blocks = bloom_filter(blocked)
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     parsed = pages.select(*kept, host.alias("host"), path.alias("path"), canonical(F.col("url")).alias("__url"))
     name, verdict = _rule(F.col("host"), F.col("path"), rules)
