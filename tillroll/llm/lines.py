@@ -139,8 +139,9 @@ def repeated_places(cut: DataFrame, groups: DataFrame | None = None) -> DataFram
     likely = materialize(likely.select("__row", "__family", "place", chunk.alias("chunk"), leads.alias("leads")), "likely-repeats")
     if groups is not None:
         likely = likely.join(families(groups), "__family", "left").withColumn("__family", F.coalesce("leader", "__family"))
-    # Grouping and joining by the text itself compares bytes.
-    first = likely.groupBy("chunk").agg(F.min("__family").alias("first"))
+    # Grouping and joining by the text itself compares bytes. Written first, Spark can split the join's frequent chunks.
+    first = materialize(likely.groupBy("chunk").agg(F.min("__family").alias("first"), F.count("*").alias("times")).where(
+        "times > 1").drop("times"), "first-places")
     again = likely.join(first, "chunk").where((F.col("__family") != F.col("first")) | ~F.col("leads"))
     return materialize(again.groupBy("__row").agg(F.collect_list("place").alias("__places")), "repeats")
 

@@ -14,5 +14,5 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     executor costs nothing but its running tasks.
     """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
