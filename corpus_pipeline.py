@@ -11,7 +11,7 @@ from tillroll.llm.decontaminate import without_leaks
 from tillroll.llm.fertility import good_documents, vocabulary_path
 from tillroll.llm.lines import cleaned_documents
 from tillroll.llm.mixing import cycling_weights, mixed_documents
-from tillroll.llm.simhash import duplicate_groups, one_of_each_group
+from tillroll.llm.simhash import one_of_each_group
 from tillroll.llm.storage import materialize
 
 
@@ -21,9 +21,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand elsewhere; near copies keep what they share, for the next stage."""
-    groups = duplicate_groups(docs.select("doc_id", F.xxhash64("text").alias("hash"), "text"))
-    return cleaned_documents(docs, groups.select("doc_id", "hash", "group"))
+    """Documents without passages that stand elsewhere; equal documents stay whole, for the next stage."""
+    text = F.xxhash64("text")
+    return cleaned_documents(docs, docs.select("doc_id", text.alias("hash"), text.alias("group")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
