@@ -5,7 +5,6 @@ before the next one starts, so a failed run loses one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm.decontaminate import without_leaks
 from tillroll.llm.fertility import good_documents, vocabulary_path
@@ -21,9 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand elsewhere; equal documents stay whole, for the next stage."""
-    text = F.xxhash64("text")
-    return cleaned_documents(docs, docs.select("doc_id", text.alias("hash"), text.alias("group")))
+    """Documents without passages that stand elsewhere; exact and near copies stay whole, for the next stage."""
+    return cleaned_documents(docs, whole_copies=True)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

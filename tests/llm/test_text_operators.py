@@ -210,13 +210,18 @@ def test_no_passage_and_no_long_new_text_leaves_the_corpus(spark):
     assert rare in kept[2] and rare not in kept[3] and new in kept[4]
 
 
-def test_near_copies_stay_whole_where_their_groups_are_known(spark):
-    shared, elsewhere = invented(3100, 300), invented(3101, 60)
-    texts = {1: elsewhere, 2: shared + "\n" + elsewhere, 3: shared.replace("ko", "KO", 2) + "\n" + elsewhere, 4: shared + "\n" + shared}
+def test_exact_and_near_copies_stay_whole_on_request(spark):
+    passage, texts = invented(3101, 60), {}
+    for k in range(12):
+        own = invented(3200 + k, 300)
+        changed = own.split(" ")
+        changed[100 + k] = "KO"
+        texts |= {10 * k: own, 10 * k + 1: own, 10 * k + 2: " ".join(changed), 10 * k + 3: invented(3300 + k, 200) + "\n" + passage}
     table = docs(spark, [(i, text, "s") for i, text in texts.items()])
-    groups = table.select("doc_id", F.xxhash64("text").alias("hash"), F.when(F.col("doc_id").isin(2, 3), 7).otherwise(F.col("doc_id")).alias("group"))
-    left = {r["doc_id"]: r["text"].strip() for r in lines.without_repeats(table, groups).collect()}
-    assert left == {1: elsewhere, 2: shared, 3: texts[3].split("\n")[0], 4: ""}
+    left = {r["doc_id"]: r["text"].rstrip() for r in lines.without_repeats(table, whole_copies=True).collect()}
+    assert all(left[i] == text for i, text in texts.items() if i % 10 < 3)
+    assert sum(passage in text for text in left.values()) == 1
+    assert all(texts[i].split("\n")[0] == left[i].split("\n")[0] for i in texts)
 
 
 def test_repeats_go_in_short_lines_and_in_any_script(spark):

@@ -13,8 +13,10 @@ occurrence, the smallest document and place, after their bytes have been
 compared.
 
 Near copies share most of their passages, and each would be left in fragments.
-Where groups of near copies are given, the documents of a group count as one
-and keep what they share, so that copies can still be told and removed whole.
+On request a document and its copies count as one and keep what they share, so
+that copies can still be told and removed whole. A copy has more than half of
+its chunks, and of the other document's, in common with the first document that
+holds them.
 
 All steps are column expressions. Each text is cut once and written as chunks.
 Only hashes are counted over the corpus. A Bloom filter of fixed size, made of
@@ -105,40 +107,51 @@ def _passage(chunk: Column) -> Column:
     return F.rtrim(chunk, F.lit("\n"))
 
 
-def cut_documents(docs: DataFrame) -> DataFrame:
+def cut_documents(docs: DataFrame, whole_copies: bool = False) -> DataFrame:
     """``docs`` written with their ``__chunks`` in place of ``text``, and a number for each row.
 
     ``__hashes`` has the hash of every chunk that is long enough to be a passage, else null.
+    ``__family`` tells documents apart; with ``whole_copies``, equal texts are one.
     """
     rest = [c for c in docs.columns if c != "text"]
-    itself = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("__family")
+    mark = F.xxhash64("text").alias("hash")
+    itself = (F.struct(mark) if whole_copies else F.struct("doc_id", mark)).alias("__family")
     rows = _with_chunks(docs.select(*rest, itself, F.length("text").alias("__length"), "text"), F.col("text"))
     hashes = F.transform("__chunks", lambda chunk: F.when(F.length(_passage(chunk)) >= MIN_BYTES, F.xxhash64(_passage(chunk))))
     return materialize(rows.select(*rest, "__family", "__length", "__chunks", hashes.alias("__hashes"),
                                    F.monotonically_increasing_id().alias("__row")), "document-chunks")
 
 
-def families(groups: DataFrame) -> DataFrame:
-    """The smallest document of each document's ``group``: __family and leader. ``groups``: doc_id, hash (of the text), group."""
-    itself = F.struct("doc_id", "hash")
-    leaders = groups.groupBy("group").agg(F.min(itself).alias("leader"))
-    members = groups.select("group", itself.alias("__family")).distinct().join(leaders, "group")
-    return members.where(F.col("__family") != F.col("leader")).select("__family", "leader")
+def near_copies(likely: DataFrame, holders: DataFrame) -> DataFrame:
+    """Documents that are near copies of an earlier one: __family and the earlier one's as ``leader``.
+
+    ``likely`` has a row per document and chunk; ``holders`` the first document of each repeated ``hash``.
+    """
+    shared = likely.where("leads").select("__row", "__family", "__size", F.xxhash64("chunk").alias("hash")).join(holders, "hash")
+    counts = shared.where(F.col("__family") != F.col("first.__family")).groupBy("__row", "__family", "__size", "first").count()
+    return counts.where(2 * F.col("count") > F.greatest("__size", "first.__size")).select(
+        "__family", F.col("first.__family").alias("leader")).distinct()
 
 
-def repeated_places(cut: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def repeated_places(cut: DataFrame, whole_copies: bool = False) -> DataFrame:
     """Per ``__row`` the ``__places`` of chunks that stand elsewhere, too, and are not their first occurrence."""
-    repeated = cut.select(F.explode("__hashes").alias("hash")).where("hash IS NOT NULL").groupBy("hash").agg(
-        F.count("*").alias("times")).where("times > 1")
+    cut = cut.withColumn("__size", F.size(F.array_distinct(F.array_compact("__hashes"))))
+    holder = [F.min(F.struct("__family", "__size")).alias("first")] if whole_copies else []
+    repeated = cut.select("__family", "__size", F.explode("__hashes").alias("hash")).where("hash IS NOT NULL").groupBy("hash").agg(
+        F.count("*").alias("times"), *holder).where("times > 1").drop("times")
+    if whole_copies:
+        repeated = materialize(repeated, "repeated-hashes")
     blocks = F.broadcast(bloom_filter(repeated.select(F.col("hash").alias("url"))))
-    places = cut.select("__row", "__family", "__chunks", "__hashes", F.posexplode("__hashes").alias("place", "hash")).where("hash IS NOT NULL")
+    places = cut.select("__row", "__family", "__size", "__chunks", "__hashes",
+                        F.posexplode("__hashes").alias("place", "hash")).where("hash IS NOT NULL")
     likely = places.join(blocks, block_of(F.col("hash")) == F.col("__block")).where(may_be_in(F.col("hash")))
     chunk = _passage(F.get("__chunks", F.col("place")))
     earlier = F.array_position("__hashes", F.col("hash")).cast("int") - 1
     leads = (earlier == F.col("place")) | (_passage(F.get("__chunks", earlier)) != chunk)
-    likely = materialize(likely.select("__row", "__family", "place", chunk.alias("chunk"), leads.alias("leads")), "likely-repeats")
-    if groups is not None:
-        likely = likely.join(families(groups), "__family", "left").withColumn("__family", F.coalesce("leader", "__family"))
+    likely = materialize(likely.select("__row", "__family", "__size", "place", chunk.alias("chunk"), leads.alias("leads")), "likely-repeats")
+    if whole_copies:
+        leaders = materialize(near_copies(likely, repeated), "near-copies")
+        likely = likely.join(leaders, "__family", "left").withColumn("__family", F.coalesce("leader", "__family"))
     # Grouping and joining by the text itself compares bytes. Written first, Spark can split the join's frequent chunks.
     first = materialize(likely.groupBy("chunk").agg(F.min("__family").alias("first"), F.count("*").alias("times")).where(
         "times > 1").drop("times"), "first-places")
@@ -146,15 +159,15 @@ def repeated_places(cut: DataFrame, groups: DataFrame | None = None) -> DataFram
     return materialize(again.groupBy("__row").agg(F.collect_list("place").alias("__places")), "repeats")
 
 
-def without_repeats(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_copies: bool = False) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed_chunks`` and ``removed_chars``.
 
-    ``groups`` (doc_id, xxhash64 of text as ``hash``, group) names documents that count as one.
+    With ``whole_copies``, exact and near copies of a document keep what they share with it.
     """
     added = ["removed_chunks", "removed_chars"]
     kept = [c for c in docs.columns if c not in added]
-    cut = cut_documents(docs.select(*kept))
-    repeats = repeated_places(cut, groups)
+    cut = cut_documents(docs.select(*kept), whole_copies)
+    repeats = repeated_places(cut, whole_copies)
     # Only documents that may have lost something travel to the join.
     blocks = F.broadcast(bloom_filter(repeats.select(F.col("__row").alias("url"))))
     tested = cut.drop("__hashes").join(blocks, block_of(F.col("__row")) == F.col("__block"), "left")
@@ -169,12 +182,12 @@ def without_repeats(docs: DataFrame, groups: DataFrame | None = None) -> DataFra
                        F.coalesce(F.col("__length") - F.length("__rest"), F.lit(0)).cast("long").alias("removed_chars"))
 
 
-def cleaned_documents(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def cleaned_documents(docs: DataFrame, whole_copies: bool = False) -> DataFrame:
     """``docs`` without repeated passages; documents of which nothing is left go.
 
     ``n_chars``, where there is one, follows the text.
     """
-    cleaned = without_repeats(docs, groups)
+    cleaned = without_repeats(docs, whole_copies)
     rows = cleaned.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         size = F.when(F.col("removed_chunks") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
