@@ -16,12 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.money import line_amount
 from ..functions.text import norm_event_type
 from ..operators.scans import running_sum, time_chunk
 from ..session import scratch_path
 from ..sources import ShopTables
 from .clickstream import distinct_events
-from .purchases import current_state_from, line_amount, status_history_from
+from .purchases import current_state_from, status_history_from
 
 TIMELINE = ["shopper_id", "seq", "activity_at", "source", "activity", "ref_id"]
 #: Keeps microseconds, which the default format of JSON files drops.
