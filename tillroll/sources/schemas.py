@@ -56,6 +56,13 @@ SHIPMENTS = _schema(
     ("shipment_id", _long), ("purchase_id", _long), ("carrier", _str), ("shipped_at", _ts),
     ("promised_on", T.DateType()), ("delivered_at", _ts))
 
+APP_EVENT = _schema(
+    ("seq", _long), ("at", _ts), ("type", _str), ("product_id", _long), ("purchase_id", _long), ("search_text", _str))
+
+APP_UPLOADS = _schema(
+    ("upload_id", _long), ("install_id", _str), ("shopper_id", _long), ("sent_at", _ts), ("received_at", _ts),
+    ("platform", _str), ("events", T.ArrayType(APP_EVENT)))
+
 AB_ASSIGNMENTS = _schema(
     ("assignment_id", _long), ("experiment_key", _str), ("shopper_id", _long),
     ("variant", _str), ("assigned_at", _ts))
@@ -81,5 +88,6 @@ SCHEMAS = {
 # The shop's own tables in the order reports list them.
 SHOP_TABLES = list(SCHEMAS)
 
-# Feeds that partners deliver.
+# Feeds that partners and phones deliver.
 SCHEMAS["shipments"] = SHIPMENTS
+SCHEMAS["app_uploads"] = APP_UPLOADS
