@@ -45,14 +45,14 @@ PIECE = 14
 REACH = 2
 
 # The patterns see each byte as a character (see _bytewise).
-#: Blocks begin after line breaks that have a long line before or after them.
-_BLOCK = rf"(?<=\n)(?!\n)(?:(?=[^\n]{{{MIN_BYTES}}})|(?<=[^\n]{{{MIN_BYTES}}}\n{{1,3}}))"
-#: Pieces end at line breaks, at blanks after every other letter or a punctuation mark, and after
-#: one in eight of the characters of scripts that have no blanks.
+#: Blocks end at line breaks that have a long line before or after them. The break belongs to the block.
+_BLOCK_END = rf"\n(?!\n)(?:(?=[^\n]{{{MIN_BYTES}}})|(?<=[^\n]{{{MIN_BYTES}}}\n{{1,3}}))"
+#: Pieces end with line breaks, blanks after every other letter or a punctuation mark, and one in
+#: eight of the characters of scripts that have no blanks.
 _ODD = "".join(rf"\x{byte:02x}" for byte in range(1, 256, 2))
 _EIGHTH = "".join(rf"\x{byte:02x}" for byte in range(0x80, 0xC0, 8))
-_END = rf"(?:(?<=\n)|(?<=[{_ODD}.,!?;:] )|(?<=[\xe3-\xe9][\x80-\xbf][{_EIGHTH}])(?=[\xe3-\xe9]))"
-_PIECES = rf"(?s).{{{PIECE},}}?{_END}(?=.{{{PIECE}}})|.+"
+_LAST = rf"(?:\n|(?<=[{_ODD}.,!?;:]) |(?<=[\xe3-\xe9][\x80-\xbf])[{_EIGHTH}](?=[\xe3-\xe9]))"
+_PIECES = rf"(?s).{{{PIECE - 1},}}?{_LAST}(?=.{{{PIECE}}})|.+"
 
 #: Hash of the empty piece that ends a block: lower than all others, so that chunks end there.
 _LOWEST = -(1 << 63)
@@ -73,9 +73,13 @@ def _bytewise(text: Column) -> Column:
 
 def _with_chunks(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with ``__chunks``: the bytewise chunks of ``text`` in order."""
-    blocks = F.split(_bytewise(text), _BLOCK)
-    pieces = F.transform(blocks, lambda block: F.array_append(F.regexp_extract_all(block, F.lit(_PIECES), F.lit(0)), F.lit("")))
-    rows = _column(docs, "__pieces", F.flatten(pieces))
+    rows = _column(docs, "__blocks", F.split(_bytewise(text), _BLOCK_END))
+
+    def pieces(block: Column, k: Column) -> Column:
+        whole = F.when(k < F.size("__blocks") - 1, F.concat(block, F.lit("\n"))).otherwise(block)
+        return F.array_append(F.regexp_extract_all(whole, F.lit(_PIECES), F.lit(0)), F.lit(""))
+
+    rows = _column(rows, "__pieces", F.flatten(F.transform("__blocks", pieces))).drop("__blocks")
     rows = _column(rows, "__hashes", F.transform("__pieces", lambda piece: F.when(piece == "", _LOWEST).otherwise(F.xxhash64(piece))))
 
     def near(column: str, place: Column) -> Column:
@@ -104,7 +108,7 @@ def _plain(chunks: Column) -> Column:
 
 def _passage(chunk: Column) -> Column:
     """A chunk as it is compared: a paragraph at the end of a text has no line break after it."""
-    return F.rtrim(chunk, F.lit("\n"))
+    return F.when(F.endswith(chunk, F.lit("\n")), F.rtrim(chunk, F.lit("\n"))).otherwise(chunk)
 
 
 def cut_documents(docs: DataFrame, whole_copies: bool = False) -> DataFrame:
