@@ -16,6 +16,7 @@ from tillroll.plans import experiments as X
 from tillroll.plans import experiments_sql as XS
 from tillroll.plans import shoppers as S
 from tillroll.plans import shoppers_sql as SS
+from tillroll.plans.shopper_table import shopper_cdc_merge
 from tests.oracle import assert_same, duck, norm
 
 FOLDERS = ["sf0.01", "odd"]
@@ -103,7 +104,7 @@ def _spark_set(df):
 def test_cdc_merge_and_history_match_replay(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     cur, ver = replay(duck(base))
-    assert _spark_set(S.shopper_cdc_merge(spark, base)) == {tuple(norm(x) for x in r) for r in cur}
+    assert _spark_set(shopper_cdc_merge(spark, base)) == {tuple(norm(x) for x in r) for r in cur}
     assert _spark_set(S.shopper_history_scd2(spark, base)) == {tuple(norm(x) for x in r) for r in ver}
 
 
@@ -123,7 +124,7 @@ def test_cdc_merge_is_idempotent(spark, data_root):
 SQL_CASES = {
     "shopper_email_duplicates": (S.shopper_email_duplicates, SS.SHOPPER_EMAIL_DUPLICATES_SQL),
     "shopper_validation": (S.shopper_validation, SS.SHOPPER_VALIDATION_SQL),
-    "shopper_cdc_merge": (S.shopper_cdc_merge, SS.SHOPPER_CDC_MERGE_SQL),
+    "shopper_cdc_merge": (shopper_cdc_merge, SS.SHOPPER_CDC_MERGE_SQL),
     "shopper_history_scd2": (S.shopper_history_scd2, SS.SHOPPER_HISTORY_SCD2_SQL),
     "shopper_360": (S.shopper_360, SS.SHOPPER_360_SQL),
     "ab_assignments_clean": (X.ab_assignments_clean, XS.AB_ASSIGNMENTS_CLEAN_SQL),

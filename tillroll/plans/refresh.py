@@ -24,7 +24,7 @@ from ..streaming import jobs as S
 from ..streaming import tables as TB
 from . import marts as M
 from . import purchases as P
-from . import shoppers as SH
+from .shopper_table import merge_changes, read_shoppers
 
 RUN_LOG_SCHEMA = "run_id string, step string, status string, rows bigint, seconds double, finished_at timestamp"
 
@@ -51,8 +51,8 @@ def run_refresh(spark: SparkSession, feeds: str, warehouse: str, run_id: str) ->
         return spark.read.parquet(os.path.join(purchase_dir, "purchase_state")).count()
 
     def shoppers():
-        SH.write_shoppers(SH.cdc_merge_from(t.shoppers, t.shopper_updates), paths["shoppers"])
-        return spark.read.parquet(paths["shoppers"]).count()
+        merge_changes(t.shoppers, t.shopper_updates, paths["shoppers"])
+        return read_shoppers(spark, paths["shoppers"]).count()
 
     def lines():
         P.write_lines(P.lines_clean_from(t.purchase_lines, t.products, t.purchases), paths["purchase_lines"],

@@ -166,12 +166,6 @@ def shopper_360_from(current: DataFrame, facts: DataFrame, clean: DataFrame, ass
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def shopper_cdc_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Current shoppers after applying the change feed to the snapshot."""
-    t = ShopTables(spark, base)
-    return cdc_merge_from(t.shoppers, t.shopper_updates)
-
-
 def shopper_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Versioned shopper dimension with validity intervals."""
     t = ShopTables(spark, base)
@@ -193,8 +187,3 @@ def shopper_360(spark: SparkSession, base: str) -> DataFrame:
     t = ShopTables(spark, base)
     return shopper_360_from(cdc_merge_from(t.shoppers, t.shopper_updates), P.facts_of(t), K.clean_events(t),
                             X.assignments_clean_from(t.ab_assignments))
-
-
-def write_shoppers(current: DataFrame, path: str) -> None:
-    """Replace the current-shopper table (the merge is deterministic, so re-runs are idempotent)."""
-    current.write.mode("overwrite").parquet(path)
