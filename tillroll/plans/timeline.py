@@ -30,25 +30,26 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _activities(rows: DataFrame, owner: str, at: str, source: str, activity: str | Column, ref: str) -> DataFrame:
-    """Distinct activities of one feed; re-delivered copies are equal and count once."""
+    """Activities of one feed, with re-delivered copies."""
     return rows.select(F.col(owner).alias("owner"), F.col(at).alias("activity_at"), F.lit(source).alias("source"),
                        (F.col(activity) if isinstance(activity, str) else activity).alias("activity"),
-                       F.col(ref).cast("long").alias("ref_id")).where("owner IS NOT NULL AND activity_at IS NOT NULL").distinct()
+                       F.col(ref).cast("long").alias("ref_id")).where("owner IS NOT NULL AND activity_at IS NOT NULL")
 
 
 def activities_from(t: ShopTables) -> DataFrame:
     """One row per activity of a known shopper, from every feed that names shoppers or their purchases."""
     events = distinct_events(t.web_events.where("shopper_id IS NOT NULL"), ["event_ts", "shopper_id", "event_type"])
+    # Copies are equal and count once; events have lost theirs already.
     by_shopper = [
-        _activities(t.shoppers, "shopper_id", "signup_ts", "account", F.lit("signup"), "shopper_id"),
-        _activities(t.shopper_updates, "shopper_id", "changed_at", "change", "op", "change_id"),
-        _activities(t.ab_assignments, "shopper_id", "assigned_at", "experiment", "experiment_key", "assignment_id"),
+        _activities(t.shoppers, "shopper_id", "signup_ts", "account", F.lit("signup"), "shopper_id").distinct(),
+        _activities(t.shopper_updates, "shopper_id", "changed_at", "change", "op", "change_id").distinct(),
+        _activities(t.ab_assignments, "shopper_id", "assigned_at", "experiment", "experiment_key", "assignment_id").distinct(),
         _activities(events.where("is_valid"), "shopper_id", "event_ts", "web", norm_event_type("event_type"), "event_id"),
     ]
     by_purchase = [
-        _activities(t.purchases, "purchase_id", "updated_at", "purchase", "status", "purchase_id"),
-        _activities(t.payments, "purchase_id", "paid_at", "payment", "status", "payment_id"),
-        _activities(t.shipments, "purchase_id", "delivered_at", "delivery", F.lit("delivered"), "shipment_id"),
+        _activities(t.purchases, "purchase_id", "updated_at", "purchase", "status", "purchase_id").distinct(),
+        _activities(t.payments, "purchase_id", "paid_at", "payment", "status", "payment_id").distinct(),
+        _activities(t.shipments, "purchase_id", "delivered_at", "delivery", F.lit("delivered"), "shipment_id").distinct(),
     ]
     buyers = current_state_from(t.purchases).select(F.col("purchase_id").alias("owner"), "shopper_id").where("shopper_id IS NOT NULL")
     bought = reduce(DataFrame.union, by_purchase).join(buyers, "owner").drop("owner")
