@@ -66,10 +66,11 @@ def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int
                  F.max(started).over(so_far).alias("__run_start_li"))
 
     per_chunk = d.groupBy(AT).agg(F.count(F.lit(1)).alias("__n"), F.min(ts).alias("__first_ts"), F.max(ts).alias("__last_ts"),
-                                  F.count(started).alias("__ns"), F.max(started).alias("__ls"))
-    before = _chunks().rowsBetween(Window.unboundedPreceding, -1)
+                                  F.count(started).alias("__ns"), F.max(started).alias("__ls")).select("*", f"{AT}.*")
+    chunks = Window.partitionBy("key").orderBy("chunk")
+    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
     opened = per_chunk.select("*", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-                              starts(F.col("__first_ts"), F.lag("__last_ts").over(_chunks())).alias("__opens"))
+                              starts(F.col("__first_ts"), F.lag("__last_ts").over(chunks)).alias("__opens"))
     first_start = F.when(F.col("__opens"), F.col("__offset") + 1)
     carry = opened.select(AT, "__offset", "__opens",
                           F.coalesce(F.sum(F.col("__ns") + F.col("__opens").cast("long")).over(before), F.lit(0)).alias("__starts_before"),
