@@ -4,6 +4,8 @@ import datetime as dt
 import re
 
 from tillroll.operators.scans import sessionize
+from tillroll.plans.clickstream import quarantine_from
+from tillroll.sources.schemas import SCHEMAS
 
 
 def executed(df) -> str:
@@ -17,3 +19,10 @@ def test_sessions_deal_the_rows_out_once(spark):
     exchanges = [line for line in plan.split("\n") if re.search(r"\bExchange hashpartitioning", line)]
     # The rows, the chunks' narrow rows, and the chunks by device and back again.
     assert len(exchanges) <= 4, plan
+
+
+def test_copies_of_events_are_found_after_the_shuffle_only(spark):
+    events = spark.createDataFrame([], SCHEMAS["web_events"])
+    plan = executed(quarantine_from(events.repartition(2)))
+    by_event = plan.index("Exchange hashpartitioning(event_id")
+    assert "Aggregate" in plan[:by_event] and "Aggregate" not in plan[by_event:], plan
