@@ -1,7 +1,7 @@
 """Data-quality reports over the raw shop tables: column profiles and key audits.
 
-Each table is profiled in a single aggregation pass (all columns at once);
-the wide result is turned into one row per column with ``inline``.
+Each table is profiled in a single pass: the rows of every distinct value of
+every column are counted, and all statistics follow from these counts.
 Key audits are keyed aggregations and left joins against distinct key sets.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,35 +33,40 @@ ORPHAN_CHECKS = [
     ("web_events", "shopper_id", "shoppers", "shopper_id"),
 ]
 
-PROFILE_SCHEMA = ("table_name string, column_name string, data_type string, n_rows bigint, n_null bigint, "
-                  "n_distinct bigint, n_blank bigint, min_len int, max_len int")
-
-
-def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """One row per top-level column of ``df`` with null, distinct, blank and length statistics."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs += [F.count(F.when(c.isNull(), 1)).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-        if isinstance(f.dataType, T.StringType):
-            aggs += [F.count(F.when(c.rlike(r"^\s*$"), 1)).alias(f"b{i}"),
-                     F.min(F.length(c)).alias(f"lo{i}"), F.max(F.length(c)).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        is_str = isinstance(f.dataType, T.StringType)
-        rows.append(F.struct(
-            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"), F.col("__rows").alias("n_rows"),
-            F.col(f"n{i}").alias("n_null"), F.col(f"d{i}").alias("n_distinct"),
-            (F.col(f"b{i}") if is_str else F.lit(None)).cast("bigint").alias("n_blank"),
-            (F.col(f"lo{i}") if is_str else F.lit(None)).cast("int").alias("min_len"),
-            (F.col(f"hi{i}") if is_str else F.lit(None)).cast("int").alias("max_len")))
-    return wide.select(F.inline(F.array(*rows)))
+def distinct_values(df: DataFrame, table: str) -> DataFrame:
+    """One row per column position and distinct value of ``df``, null among them, with its number of rows and its text.
+
+    Columns become rows that have one place for each type, not one for each column, so that the tasks that
+    count values hold few bytes for each of them.
+    """
+    fields = df.schema.fields
+    types = list(dict.fromkeys([T.StringType(), *(f.dataType for f in fields)]))
+    places = ["text", *(f"value{k}" for k in range(1, len(types)))]
+    cells = [cell for position, f in enumerate(fields) for cell in (
+        F.lit(position), *(F.col(f.name) if f.dataType == kind else F.lit(None).cast(kind) for kind in types))]
+    values = df.select(F.stack(F.lit(len(fields)), *cells).alias("position", *places))
+    is_null = reduce(Column.__and__, [F.col(place).isNull() for place in places])
+    return values.groupBy("position", *places).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(table).alias("table_name"), "position", "n", is_null.alias("is_null"), "text")
 
 
 def column_profile_from(t: ShopTables, tables=SHOP_TABLES) -> DataFrame:
-    return reduce(DataFrame.unionByName, [profile_table(t.read(name), name) for name in tables])
+    """One row per top-level column with null, distinct, blank and length statistics."""
+    frames = {name: t.read(name) for name in tables}
+    values = reduce(DataFrame.unionByName, [distinct_values(df, name) for name, df in frames.items()])
+    found = values.groupBy("table_name", "position").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("is_null"), F.col("n"))).alias("n_null"),
+        F.count(F.when(~F.col("is_null"), 1)).alias("n_distinct"),
+        F.sum(F.when(F.col("text").rlike(r"^\s*$"), F.col("n"))).alias("n_blank"),
+        F.min(F.length("text")).alias("min_len"), F.max(F.length("text")).alias("max_len"))
+    columns = t.spark.createDataFrame(
+        [(name, position, f.name, f.dataType.simpleString()) for name, df in frames.items() for position, f in enumerate(df.schema.fields)],
+        "table_name string, position int, column_name string, data_type string")
+    # Tables without rows have no values, but their columns are listed, too.
+    zero = F.lit(0).cast("bigint")
+    return columns.join(F.broadcast(found), ["table_name", "position"], "left").select(
+        "table_name", "column_name", "data_type", *(F.coalesce(c, zero).alias(c) for c in ("n_rows", "n_null", "n_distinct")),
+        F.when(F.col("data_type") == "string", F.coalesce("n_blank", zero)).alias("n_blank"), "min_len", "max_len")
 
 
 def _duplicate(t: ShopTables, table: str, col: str) -> DataFrame:
